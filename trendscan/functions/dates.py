@@ -16,7 +16,7 @@ YMD_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 def parse_ymd(c: Column | str) -> Column:
     """Parses year-month-day text, zero padding optional; null when invalid."""
     c = as_col(c)
-    return F.when(c.rlike(YMD_PATTERN), F.try_to_date(c, F.lit("yyyy-M-d")))
+    return F.when(c.rlike(YMD_PATTERN), F.try_to_date(c, "yyyy-M-d"))
 
 
 def day_number(c: Column | str = "dt") -> Column:

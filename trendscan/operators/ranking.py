@@ -75,17 +75,15 @@ def _bucket(value: str, bounds: list[float]) -> Column:
 
 
 def _offsets(counts: dict[int, int]) -> tuple[Column, int]:
-    """Rows below each bucket, as a literal lookup, and the total."""
-    total, offsets = 0, {}
+    """Rows below each bucket, as a literal lookup on ``_bucket``, and the
+    total number of rows."""
+    total, pairs = 0, []
     for b in sorted(counts):
-        offsets[b] = total
+        pairs += [F.lit(b), F.lit(total).cast("bigint")]
         total += counts[b]
-    if not offsets:
-        return F.lit(0).cast("bigint"), 0
-    pairs = []
-    for b, o in offsets.items():
-        pairs += [F.lit(b), F.lit(o).cast("bigint")]
-    return F.create_map(*pairs), total
+    if len(pairs) <= 2:
+        return F.lit(0).cast("bigint"), total
+    return F.create_map(*pairs)[F.col("_bucket")], total
 
 
 def value_rank(
@@ -111,9 +109,8 @@ def value_rank(
     bounds = _range_bounds(pairs, value, buckets, 0.5 / buckets)
     pairs = pairs.withColumn("_bucket", _bucket(value, bounds))
     counts = {r[0]: r[1] for r in pairs.groupBy("_bucket").agg(F.sum("_cnt")).collect()}
-    offset_lookup, n = _offsets(counts)
+    offset, n = _offsets(counts)
     below = Window.partitionBy("_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    offset = offset_lookup[F.col("_bucket")] if bounds else offset_lookup
     ranks = pairs.select(
         value,
         (offset + F.coalesce(F.sum("_cnt").over(below), F.lit(0)) + F.lit(1)).alias(rank),
@@ -146,8 +143,7 @@ def approx_value_rank(
         r[0]: r[1]
         for r in bucketed.where(F.col("_bucket").isNotNull()).groupBy("_bucket").count().collect()
     }
-    offset_lookup, n = _offsets(counts)
-    offset = offset_lookup[F.col("_bucket")] if bounds else offset_lookup
+    offset, n = _offsets(counts)
     return bucketed.select(
         *df.columns,
         F.when(F.col("_bucket").isNotNull(), offset + F.lit(1)).alias(rank),
