@@ -15,13 +15,14 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendscan.functions.dates import to_date
 from trendscan.operators.latest import keep_latest, overlay
 from trendscan.plans.calendar import day_range, pending_dates, stored_mark, trading_days
-from trendscan.sources.landing import decode_index, decode_stock, validate_responses
+from trendscan.sources.landing import VERDICT_COLUMNS, decode_index, decode_stock, decoded_responses, explode_bars, validate_responses
 from trendscan.sources.schemas import BAR_COLUMNS, BENCHMARK_CODE, BENCHMARK_NAME, PRICE_FIELDS
 from trendscan.sources.store import INDEX, STOCK, BarStore
 
@@ -86,19 +87,15 @@ class LoadResult:
         return self.store.tables()
 
 
-def _quarantine(store: BarStore, landing: DataFrame, days: DataFrame) -> DataFrame:
-    verdicts = validate_responses(landing.join(F.broadcast(days), "dt", "left_semi"))
-    bad = verdicts.where(~F.col("valid"))
-    bad.repartition("dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "dt"
-    ).parquet(store.path("quarantine"))
-    return store.spark.read.parquet(store.path("quarantine"))
+QUARANTINE = "quarantine"
 
 
-def _missing(landing: DataFrame, days: DataFrame) -> DataFrame:
-    good = validate_responses(landing.where(F.col("dataset").isin("stock", "index"))).where("valid")
-    wanted = days.select("dt", F.explode(F.array(F.lit("stock"), F.lit("index"))).alias("dataset"))
-    return wanted.join(good.select("dt", "dataset").distinct(), ["dt", "dataset"], "left_anti")
+def _write_quarantine(store: BarStore, bad: DataFrame) -> None:
+    """Invalid responses of the loaded dates, with their reason, replacing
+    earlier verdicts of the same dates (so a rerun writes the same rows)."""
+    bad.repartition("dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "dt"
+    ).parquet(store.path(QUARANTINE))
 
 
 def load_dates(
@@ -111,27 +108,53 @@ def load_dates(
     """Loads the landed responses of ``dates`` (a frame with ``dt``) into
     both stored tables, skipping non-trading days. Stocks are written before
     the benchmark; a requested trading day without a valid response leaves
-    its table unchanged."""
+    its table unchanged.
+
+    The responses of the requested days are parsed once into compact rows
+    (verdict plus typed records, no raw body), kept for the few actions of
+    the load; validation, quarantine, both decoders and the missing-day
+    report all read that one frame.
+    """
     days = trading_days(dates.select("dt").distinct(), landing).select("dt")
     day_list = sorted(r[0] for r in days.collect())  # bounded: one row per requested day
+    spark = store.spark
     if not day_list:
-        empty = store.spark.createDataFrame([], "dt date, dataset string")
-        return LoadResult(store, [], empty, store.spark.createDataFrame([], "dt date"))
-    days = store.spark.createDataFrame([(d,) for d in day_list], "dt date")
+        empty = spark.createDataFrame([], "dt date, dataset string")
+        return LoadResult(store, [], empty, spark.createDataFrame([], validate_schema()))
+    days = spark.createDataFrame([(d,) for d in day_list], "dt date")
     in_days = F.col("dt").isin(*[F.lit(d) for d in day_list])
-
-    quarantine = _quarantine(store, landing, days)
-    for table, incoming in (
-        (STOCK, latest_landed_bars(landing.where(in_days))),
-        (INDEX, latest_landed_index(landing.where(in_days), benchmark_name, benchmark)),
-    ):
-        incoming = incoming.select(*BAR_COLUMNS)
-        touched = sorted(r[0] for r in incoming.select("dt").distinct().collect())  # bounded by day_list
-        if not touched:
-            continue
-        stored = store.read(table).where(F.col("dt").isin(*[F.lit(d) for d in touched]))
-        store.write_dates(table, overlay(stored, incoming, ["dt", "code"]))
-    return LoadResult(store, day_list, _missing(landing.where(in_days), days), quarantine)
+    prices = landing.where(in_days & F.col("dataset").isin("stock", "index"))
+    decoded = decoded_responses(prices, benchmark_name, benchmark).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = decoded.where(~F.col("valid")).select(*VERDICT_COLUMNS).dropDuplicates(["fetch_id"])
+        _write_quarantine(store, bad)
+        for table, incoming in (
+            (STOCK, keep_latest(explode_bars(decoded, "stock"), ["dt", "code"], VERSION)),
+            (INDEX, keep_latest(explode_bars(decoded, "index"), ["dt"], VERSION)),
+        ):
+            incoming = incoming.select(*BAR_COLUMNS)
+            touched = sorted(r[0] for r in incoming.select("dt").distinct().collect())  # bounded by day_list
+            if not touched:
+                continue
+            stored = store.read(table).where(F.col("dt").isin(*[F.lit(d) for d in touched]))
+            store.write_dates(table, overlay(stored, incoming, ["dt", "code"]))
+        good = decoded.where("valid").select("dt", "dataset").distinct()
+        wanted = days.select("dt", F.explode(F.array(F.lit("stock"), F.lit("index"))).alias("dataset"))
+        missing = _collected(spark, wanted.join(good, ["dt", "dataset"], "left_anti"), "dt date, dataset string")
+    finally:
+        decoded.unpersist()
+    quarantine = store.read(QUARANTINE, schema=validate_schema()).where(in_days)
+    return LoadResult(store, day_list, missing, quarantine)
+
+
+def validate_schema() -> str:
+    return "fetch_id bigint, dt date, dataset string, fetched_at timestamp_ntz, valid boolean, reason string"
+
+
+def _collected(spark, df: DataFrame, schema: str) -> DataFrame:
+    """A small report, at most two rows per requested day, materialised
+    while the parsed responses are still cached."""
+    return spark.createDataFrame(df.collect(), schema)
 
 
 def ingest_dates(store: BarStore, landing: DataFrame, dates: list, **kw) -> LoadResult:

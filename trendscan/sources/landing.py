@@ -109,8 +109,45 @@ def validate_responses(landing: DataFrame, benchmark_name: str = BENCHMARK_NAME)
     return verdicts.dropDuplicates(["fetch_id"])
 
 
-def _prices(record: Column, fields: list[str]) -> list[Column]:
-    return [feed_number(record[f]).alias(out) for f, out in zip(fields, PRICE_FIELDS)]
+def _typed(record: Column, pos: Column, code: Column, fields: list[str]) -> Column:
+    prices = [feed_number(record[f]).alias(out) for f, out in zip(fields, PRICE_FIELDS)]
+    return F.struct(pos.cast("int").alias("pos"), code.alias("code"), *prices)
+
+
+def decoded_responses(
+    landing: DataFrame, benchmark_name: str = BENCHMARK_NAME, benchmark_code: str = BENCHMARK_CODE
+) -> DataFrame:
+    """Each landing row parsed once: the verdict columns plus ``bars``, the
+    typed records of a valid price response (``pos``, ``code`` and the six
+    prices). Stock responses keep every record; index responses keep the
+    benchmark's own records, stored under ``benchmark_code``. Other rows
+    get null ``bars``. The raw body is dropped here, so whatever is cached
+    or shuffled afterwards is compact."""
+    parsed = parse_responses(landing, benchmark_name)
+    ds = F.col("dataset")
+    stock = F.transform(
+        _records("stock"), lambda r, i: _typed(r, i, r[STOCK_CODE_FIELD], STOCK_PRICE_FIELDS)
+    )
+    index = F.filter(
+        F.transform(
+            _records("index"),
+            lambda r, i: F.struct(r[INDEX_NAME_FIELD].alias("_name"), _typed(r, i, F.lit(benchmark_code), INDEX_PRICE_FIELDS).alias("_bar")),
+        ),
+        lambda e: e["_name"] == F.lit(benchmark_name),
+    )
+    bars = F.when(F.col("valid") & (ds == "stock"), stock).when(
+        F.col("valid") & (ds == "index"), F.transform(index, lambda e: e["_bar"])
+    )
+    return parsed.select(*VERDICT_COLUMNS, bars.alias("bars"))
+
+
+def explode_bars(decoded: DataFrame, dataset: str) -> DataFrame:
+    """``(fetch_id, fetched_at, dt, pos, code, prices...)`` of one dataset's
+    valid responses."""
+    rows = decoded.where((F.col("dataset") == dataset) & F.col("valid"))
+    return rows.select("fetch_id", "fetched_at", "dt", F.explode("bars").alias("_b")).select(
+        "fetch_id", "fetched_at", "dt", "_b.*"
+    )
 
 
 def decode_stock(landing: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -120,16 +157,7 @@ def decode_stock(landing: DataFrame, dedupe: bool = True) -> DataFrame:
     0-based position. Repeated fetches each give their rows; only exact
     duplicate landing rows are collapsed (skipped with ``dedupe=False`` when
     a later keep-latest step makes them harmless)."""
-    valid = parse_responses(landing.where(F.col("dataset") == "stock")).where("valid")
-    exploded = valid.select("fetch_id", "fetched_at", "dt", F.posexplode(_records("stock")).alias("pos", "_r"))
-    out = exploded.select(
-        "fetch_id",
-        "fetched_at",
-        "dt",
-        F.col("pos").cast("int").alias("pos"),
-        F.col(f"_r.{STOCK_CODE_FIELD}").alias("code"),
-        *_prices(F.col("_r"), STOCK_PRICE_FIELDS),
-    )
+    out = explode_bars(decoded_responses(landing.where(F.col("dataset") == "stock")), "stock")
     return out.dropDuplicates(["fetch_id", "pos"]) if dedupe else out
 
 
@@ -138,17 +166,7 @@ def decode_index(
 ) -> DataFrame:
     """The benchmark's own record of every valid index response, stored
     under ``code``; records of other indexes are ignored whatever they hold."""
-    valid = parse_responses(landing.where(F.col("dataset") == "index"), name).where("valid")
-    exploded = valid.select("fetch_id", "fetched_at", "dt", F.posexplode(_records("index")).alias("pos", "_r"))
-    kept = exploded.where(F.col(f"_r.{INDEX_NAME_FIELD}") == F.lit(name))
-    out = kept.select(
-        "fetch_id",
-        "fetched_at",
-        "dt",
-        F.col("pos").cast("int").alias("pos"),
-        F.lit(code).alias("code"),
-        *_prices(F.col("_r"), INDEX_PRICE_FIELDS),
-    )
+    out = explode_bars(decoded_responses(landing.where(F.col("dataset") == "index"), name, code), "index")
     return out.dropDuplicates(["fetch_id", "pos"]) if dedupe else out
 
 

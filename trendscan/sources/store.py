@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from trendscan.sources.schemas import BAR_COLUMNS, BARS_SCHEMA
@@ -40,6 +41,8 @@ class BarStore:
     def read(self, table: str, schema=BARS_SCHEMA, columns: list[str] | None = None) -> DataFrame:
         """The stored table, or an empty frame with its schema when it does
         not exist yet (a first load creates it)."""
+        if isinstance(schema, str):
+            schema = T.StructType.fromDDL(schema)
         columns = columns or [f.name for f in schema.fields]
         try:
             return self.spark.read.schema(schema).parquet(self.path(table)).select(*columns)
