@@ -12,9 +12,11 @@ folder is only ever read.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from trendscan.functions.dates import to_date
 from trendscan.operators.latest import latest_date
@@ -26,6 +28,7 @@ from trendscan.session import new_folder
 from trendscan.sources import landing as _landing
 from trendscan.sources.store import BarStore
 from trendscan.sources.tables import load_tables, read_landing, table_path
+from trendscan.streaming import jobs as streams
 
 
 def _tables(spark: SparkSession, tables_dir: str):
@@ -328,3 +331,76 @@ def spark_read_factors(store: BarStore, path: str) -> DataFrame:
 
     schema = "code string, close double, sma50 double, sma150 double, sma200 double, high52 double, low52 double, sma_momentum double, rs double, dt date"
     return store.spark.read.schema(schema).parquet(path).select(*FACTOR_COLUMNS)
+
+
+# ------------------------------------------------------------------ streams
+
+
+def _stream_root(spark: SparkSession, root: str | None) -> str:
+    return root or new_folder(spark, "stream")
+
+
+def _landing_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None):
+    return streams.read_landing_stream(spark, table_path(tables_dir, "landing"), files_per_batch)
+
+
+def streaming_latest_bars(spark, tables_dir, files_per_batch: int | None = None, root: str | None = None) -> DataFrame:
+    """Streams the landing table through to the end and returns the latest
+    landed version of every stock bar. A ``root`` that already holds state
+    and a checkpoint resumes where the last run stopped."""
+    root = _stream_root(spark, root)
+    store = BarStore(spark, root)
+    query = streams.streaming_latest_bars(
+        _landing_stream(spark, tables_dir, files_per_batch), store, os.path.join(root, "_checkpoint")
+    )
+    query.awaitTermination()
+    return streams.landed_bars(store)
+
+
+def streaming_fetch_health(spark, tables_dir, files_per_batch: int | None = None, root: str | None = None) -> DataFrame:
+    """Streams the landing table through to the end, keeping per-date fetch
+    statistics current, and returns them."""
+    root = _stream_root(spark, root)
+    store = BarStore(spark, root)
+    query = streams.streaming_fetch_health(
+        _landing_stream(spark, tables_dir, files_per_batch), store, os.path.join(root, "_checkpoint")
+    )
+    query.awaitTermination()
+    return streams.fetch_health_table(store)
+
+
+def _run_ingest_stream(spark, tables_dir, files_per_batch, root, on_change=None) -> BarStore:
+    root = _stream_root(spark, root)
+    stock, index = _tables(spark, tables_dir)
+    store = BarStore(spark, root)
+    if not store.exists("stock_bars"):
+        store.seed(stock, index)
+    query = streams.streaming_ingest(
+        _landing_stream(spark, tables_dir, files_per_batch),
+        store,
+        stock,
+        index,
+        os.path.join(root, "_checkpoint"),
+        on_change=on_change,
+    )
+    query.awaitTermination()
+    return store
+
+
+def streaming_ingest(spark, tables_dir, files_per_batch: int | None = None, root: str | None = None) -> DataFrame:
+    """Streams every landed response into copies of both stored tables and
+    returns the final tables."""
+    return _run_ingest_stream(spark, tables_dir, files_per_batch, root).tables()
+
+
+def streaming_refresh_and_screen(spark, tables_dir, files_per_batch: int | None = None, root: str | None = None) -> DataFrame:
+    """Streams landed responses into the stored tables, rewriting the trend
+    screen after every batch that changed them; returns the last screen."""
+    root = _stream_root(spark, root)
+    screen_path = os.path.join(root, "trend_screen")
+    hook = streams.screen_on_change(screens.trend_screen, screen_path)
+    store = _run_ingest_stream(spark, tables_dir, files_per_batch, root, on_change=hook)
+    try:
+        return spark.read.parquet(screen_path)
+    except AnalysisException:  # no batch changed the tables: screen them as stored
+        return screens.trend_screen(store.read("stock_bars"), store.read("index_bars"))
