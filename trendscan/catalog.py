@@ -404,3 +404,32 @@ def streaming_refresh_and_screen(spark, tables_dir, files_per_batch: int | None
         return spark.read.parquet(screen_path)
     except AnalysisException:  # no batch changed the tables: screen them as stored
         return screens.trend_screen(store.read("stock_bars"), store.read("index_bars"))
+
+
+# ------------------------------------------------------------------ user extensions
+
+
+def map_symbol_groups(spark, tables_dir, span: int = 20) -> DataFrame:
+    """Runs a pandas indicator (an exponential moving average of close) over
+    every symbol's date-ordered history: ``(dt, code, ema{span})``."""
+    from trendscan.operators.grouped import ewm_close
+    from trendscan.operators.grouped import map_symbol_groups as _map
+
+    stock = _tables(spark, tables_dir)[0]
+    return _map(stock, ewm_close(span), f"dt date, code string, ema{span} double", columns=["close"])
+
+
+def liquidity_factor() -> dict:
+    """A liquidity factor bound by name: the mean value traded over 20 rows."""
+    return {"value_sma20": factors.row_mean("volume_valued", 20)}
+
+
+def custom_factor(spark, tables_dir, k: int = 20) -> DataFrame:
+    """Binds a user factor (``value_sma20``, the mean value traded over the
+    last 20 rows) and screens with it beside a built-in one: symbols above
+    their 50-row average that are among the ``k`` most traded."""
+    stock, index = _tables(spark, tables_dir)
+    snap = factors.snapshot_aggregates(stock, index).select(*DEFAULT_SPEC.columns)
+    snap = factors.with_custom_factors(snap, stock, liquidity_factor())
+    screen = screens.Screen({"above_sma50": screens.Compare("close", ">", "sma50"), "liquid": screens.TopK("value_sma20", k)})
+    return screens.apply_screen(snap, screen).select("dt", "code", "close", "sma50", "value_sma20")

@@ -303,3 +303,39 @@ def relative_strength(stock_bars: DataFrame, index_bars: DataFrame, benchmark: s
         return _empty_snapshot(stock_bars, spec, None).select("dt", "code", "rs")
     snap = snapshot_aggregates(stock_bars, index_bars, spec, as_of=e)
     return snap.select("dt", "code", "rs")
+
+
+# ---------------------------------------------------------------- user factors
+
+
+def row_mean(value: str, n: int, symbol: str = "code") -> Column:
+    """Mean of ``value`` over the symbol's last ``n`` rows through the
+    current one; null until ``n`` rows exist. For user-defined factors."""
+    frame = symbol_window(symbol).rowsBetween(-(n - 1), 0)
+    return F.when(F.count(value).over(frame) == n, F.avg(value).over(frame))
+
+
+def with_custom_factors(
+    snapshot: DataFrame,
+    stock_bars: DataFrame,
+    custom: dict[str, Column],
+    symbol: str = "code",
+) -> DataFrame:
+    """Adds user factors to a one-date snapshot. Each factor is a ``Column``
+    over the symbol's bars (per-symbol windows ordered by ``day`` are
+    available, as in ``row_mean``), evaluated as of every bar; the row on
+    the snapshot's date is attached by symbol, so a factor can be used in
+    screens like the built-in ones."""
+    if not custom:
+        return snapshot
+    bars = with_day(stock_bars).withColumns(custom)
+    values = bars.join(snapshot.select("dt", symbol), ["dt", symbol], "left_semi").select(symbol, *custom)
+    return snapshot.join(values, symbol, "left")
+
+
+def align_factors(snapshot: DataFrame, outside: DataFrame, key: str = "code") -> DataFrame:
+    """Attaches an outside per-symbol factor table to a snapshot by ``key``.
+    The outside table must hold one row per key; symbols missing from it get
+    null factors, which fail every comparison in a screen."""
+    extra = [c for c in outside.columns if c != key and c not in snapshot.columns]
+    return snapshot.join(outside.select(key, *extra), key, "left").select(*snapshot.columns, *extra)
