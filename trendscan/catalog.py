@@ -39,15 +39,18 @@ def _landing_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landing(spark, table_path(tables_dir, "landing"))
 
 
-def open_store(spark: SparkSession, tables_dir: str, store_root: str | None = None, empty: bool = False) -> BarStore:
+def open_store(
+    spark: SparkSession, tables_dir: str, store_root: str | None = None, empty: bool = False, index: bool = True
+) -> BarStore:
     """The store a writing job works on: ``store_root`` as it is, or a fresh
-    copy of the folder's stored tables under the shared work folder."""
+    copy of the folder's stored tables under the shared work folder (the
+    benchmark table only when ``index``)."""
     if store_root:
         return BarStore(spark, store_root)
     store = BarStore(spark, new_folder(spark, "store"))
     if not empty:
-        stock, index = _tables(spark, tables_dir)
-        store.seed(stock, index)
+        stock, index_bars = _tables(spark, tables_dir)
+        store.seed(stock, index_bars if index else None)
     return store
 
 
@@ -266,7 +269,7 @@ def fetch_health(spark, tables_dir) -> DataFrame:
 
 
 def upsert_bars(spark, tables_dir, store_root: str | None = None) -> DataFrame:
-    store = open_store(spark, tables_dir, store_root)
+    store = open_store(spark, tables_dir, store_root, index=False)
     return ingest.upsert_bars(store, _landing_of(spark, tables_dir))
 
 

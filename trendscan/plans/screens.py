@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendscan.functions.rules import DEFAULT_RULES, TrendRules, all_of, factor, scaled, trend_rule_columns
@@ -24,6 +24,7 @@ from trendscan.operators.ranking import (
     value_rank,
 )
 from trendscan.plans.factors import DEFAULT_SPEC, FactorSpec, factor_history, snapshot_aggregates
+from trendscan.session import materialize
 
 RULE_NAMES = [f"r{i}" for i in range(1, 9)]
 
@@ -31,7 +32,7 @@ RULE_NAMES = [f"r{i}" for i in range(1, 9)]
 def with_rule_flags(snapshot: DataFrame, rules: TrendRules = DEFAULT_RULES, spec: FactorSpec = DEFAULT_SPEC) -> DataFrame:
     """Adds r1-r8 and ``passed`` to a one-date snapshot. ``passed`` is true
     exactly when all eight are true (null counts as not passing)."""
-    flagged = snapshot.withColumns(trend_rule_columns(rules, spec.high_name, spec.low_name))
+    flagged = materialize(snapshot).withColumns(trend_rule_columns(rules, spec.high_name, spec.low_name))
     flagged = top_k_flag(flagged, rules.top_k, "rs", "code", "r8")
     return flagged.withColumn("passed", F.coalesce(all_of(*[F.col(r) for r in RULE_NAMES]), F.lit(False)))
 
@@ -73,8 +74,6 @@ def top_strength(stock_bars, index_bars, k: int = 99) -> DataFrame:
     at most ``k`` winners are numbered, so the final ordering is bounded."""
     snap = snapshot_aggregates(stock_bars, index_bars, FactorSpec(sma_windows=()))
     winners = top_k(snap.select("dt", "code", "rs"), k, "rs", "code")
-    from pyspark.sql import Window
-
     order = Window.orderBy(F.col("rs").desc(), F.col("code").asc())
     return winners.withColumn("rank", F.row_number().over(order).cast("int"))
 
@@ -88,7 +87,7 @@ def strength_rating(stock_bars, index_bars, approximate: bool = False) -> DataFr
     """
     snap = snapshot_aggregates(stock_bars, index_bars, FactorSpec(sma_windows=())).select("dt", "code", "rs")
     ranker = approx_value_rank if approximate else value_rank
-    ranked = ranker(snap, "rs")
+    ranked = ranker(materialize(snap), "rs")
     return ranked.select("dt", "code", "rs", rating_1_to_99().alias("rating"))
 
 
@@ -105,7 +104,7 @@ def trend_screen_commented(
     of the momentum rule, and a 1-99 strength rating of at least
     ``min_rating`` in place of the top-k rule."""
     snap = snapshot_aggregates(stock_bars, index_bars, DEFAULT_SPEC, slope=(slope_window, slope_period))
-    ranked = value_rank(snap, "rs").withColumn("rating", rating_1_to_99())
+    ranked = value_rank(materialize(snap), "rs").withColumn("rating", rating_1_to_99())
     r = trend_rule_columns(rules)
     cond = all_of(r["r1"], r["r2"], r["r4"], r["r5"], r["r6"], r["r7"], factor("sma_slope") > 0, F.col("rating") >= F.lit(int(min_rating)))
     return ranked.where(cond).select(*DEFAULT_SPEC.columns, "sma_slope", "rating")
@@ -173,6 +172,8 @@ TREND_TEMPLATE = Screen(
 
 def apply_screen(snapshot: DataFrame, screen: Screen, key: str = "code") -> DataFrame:
     """Rows of ``snapshot`` that satisfy every condition of ``screen``."""
+    if any(isinstance(c, TopK) for c in screen.conditions.values()):
+        snapshot = materialize(snapshot)
     flagged, flags = snapshot, []
     for name, cond in screen.conditions.items():
         col = f"_c_{name}"

@@ -16,6 +16,7 @@ LOCAL_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -53,3 +54,13 @@ def work_dir(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, prefix: str) -> str:
     """A fresh, uniquely named folder path under the shared work folder."""
     return os.path.join(work_dir(spark), f"{prefix}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Computes ``df`` once and cuts its lineage with a reliable checkpoint
+    in the shared checkpoint folder. For a compact result that several
+    branches of a plan read (a one-date snapshot): each branch then reads
+    the written rows instead of recomputing the history behind them, and a
+    lost executor costs a re-read rather than a recomputation."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
