@@ -125,3 +125,21 @@ def test_later_bars_never_change_earlier_factors(spark):
     a = sorted(factors.factor_history(early, index, SPEC).collect())
     b = sorted(factors.factor_history(stock, index, SPEC).where(F.col("dt") <= D(2024, 1, 10)).collect())
     assert all(all(_same(x, y) if isinstance(x, float) else x == y for x, y in zip(ra, rb)) for ra, rb in zip(a, b))
+
+
+def test_snapshot_with_gaps_reaches_older_rows(spark):
+    # A trades every day; B stops for weeks, so its last rows lie before the
+    # snapshot's recent-date cutoff and must still be found.
+    days = [D(2024, 1, 1) + dt.timedelta(days=i) for i in range(60)]
+    rows = [(d, "A", 100 + (i * 7) % 13, 90, 95 + (i * 5) % 11) for i, d in enumerate(days)]
+    b_days = days[:20] + days[55:]
+    rows += [(d, "B", 200 + (i * 3) % 17, 150, 180 + (i * 11) % 19) for i, d in enumerate(b_days)]
+    stock = bars(spark, rows)
+    index = bars(spark, [(d, "kospi", 1000 + i) for i, d in enumerate(days)])
+    spec = FactorSpec(sma_windows=(5, 12), extreme_weeks=1, momentum_period=3)
+    snap = {r["code"]: r for r in factors.factor_snapshot(stock, index, spec).collect()}
+    hist = {r["code"]: r for r in factors.factor_history(stock, index, spec).where(F.col("dt") == days[-1]).collect()}
+    assert set(snap) == set(hist) == {"A", "B"}
+    for code in snap:
+        assert all(_same(snap[code][c], hist[code][c]) for c in spec.columns[2:]), code
+    assert snap["B"]["sma12"] is not None

@@ -142,6 +142,39 @@ def _snapshot_rows(spec: FactorSpec, slope: tuple[int, int] | None) -> int:
     return max(need)
 
 
+def recent_rows(stock_bars: DataFrame, d: _dt.date, keep_rows: int, frame_days: int) -> DataFrame:
+    """The rows a one-date snapshot on ``d`` needs, without shuffling the
+    whole history.
+
+    For every symbol the result holds a complete suffix of its history that
+    covers its last ``keep_rows`` rows and every row of the calendar frame
+    ``(d - frame_days, d]``. Numbering it from the latest row backwards gives
+    the numbers the whole history would, and counting it gives the symbol's
+    bar count whenever that count is below ``keep_rows`` (above it, every
+    row-count threshold of the snapshot is met either way).
+
+    It is the rows on or after a cutoff (the earlier of the ``keep_rows``-th
+    latest stored date and the frame start), a date filter that reaches the
+    Parquet scan, plus the older rows of the few symbols with gaps that have
+    fewer rows after the cutoff than they need. Those symbols are found by a
+    partial aggregation over two columns; when there are none, older history
+    is not read at all.
+    """
+    bars = stock_bars.where(F.col("dt") <= F.lit(d)).select("dt", "code", "close", "high", "low")
+    dates = bars.select("dt").distinct().orderBy(F.col("dt").desc()).limit(keep_rows)
+    kept = [r[0] for r in dates.collect()]  # at most keep_rows dates
+    cutoff = min(kept[-1], d - _dt.timedelta(days=frame_days - 1)) if kept else d
+    recent = bars.where(F.col("dt") >= F.lit(cutoff))
+    counts = bars.groupBy("code").agg(
+        F.count(F.lit(1)).alias("_all"), F.count_if(F.col("dt") >= F.lit(cutoff)).alias("_recent")
+    )
+    short = counts.where(F.col("_recent") < F.least(F.col("_all"), F.lit(keep_rows))).select("code")
+    if short.isEmpty():
+        return recent
+    older = bars.where(F.col("dt") < F.lit(cutoff)).join(short, "code", "left_semi")
+    return recent.unionByName(older)
+
+
 def snapshot_aggregates(
     stock_bars: DataFrame,
     index_bars: DataFrame,
@@ -156,7 +189,8 @@ def snapshot_aggregates(
     Each symbol's rows are numbered backwards from its latest (``k = 1``);
     only the rows the factors need are kept and folded in one aggregation
     per symbol. Output: ``spec.columns`` plus ``rows`` (the symbol's bar
-    count), ``first_dt`` and, with ``slope=(n, p)``, ``sma_slope``.
+    count, exact below the deepest look-back), ``ret`` and, with
+    ``slope=(n, p)``, ``sma_slope``.
     """
     as_of = to_date(as_of)
     if as_of is not None:
@@ -169,7 +203,7 @@ def snapshot_aggregates(
     keep_rows = _snapshot_rows(spec, slope)
     horizon = d_day - 7 * spec.extreme_weeks  # rows on or before this day are outside the frame
 
-    bars = with_day(stock_bars.select("dt", "code", "close", "high", "low"))
+    bars = with_day(recent_rows(stock_bars, d, keep_rows, 7 * spec.extreme_weeks))
     back = Window.partitionBy("code").orderBy(F.col(DAY).desc())
     numbered = bars.withColumn("k", F.row_number().over(back)).withColumn(
         "_rows", F.count(F.lit(1)).over(Window.partitionBy("code"))
@@ -189,7 +223,6 @@ def snapshot_aggregates(
         F.max(F.when(k == 1, F.col("dt"))).alias("dt"),
         at(1).alias("close"),
         F.max("_rows").alias("rows"),
-        F.min("dt").alias("_first_in_scope"),
         F.max(F.when(in_frame, F.col("high"))).alias(spec.high_name),
         F.min(F.when(in_frame, F.col("low"))).alias(spec.low_name),
         (at(spec.momentum_period + 1) - at(spec.momentum_period + 2)).alias("sma_momentum"),
