@@ -9,7 +9,16 @@ from trendscan import catalog
 from trendscan.plans.sql import oracle_queries
 
 # Jobs that write the stored tables run on the smallest tables only.
-LOADS = {"upsert_bars", "ingest_dates", "catch_up", "initial_load", "refresh_and_screen", "factor_history_increment"}
+LOADS = {
+    "upsert_bars",
+    "ingest_dates",
+    "catch_up",
+    "initial_load",
+    "refresh_and_screen",
+    "factor_history_increment",
+    "streaming_ingest",
+    "streaming_refresh_and_screen",
+}
 READS = sorted(set(oracle_queries()) - LOADS)
 
 

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from trendscan.functions.numeric import nan_to_null
 
-# Above this many rows a side is never forced into a broadcast.
-BROADCAST_ROW_LIMIT = 100_000
+# Above this many rows a side is never forced into a broadcast (top-k
+# winners are a few small columns, so this is tens of megabytes at most).
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def rankable(value: str) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from trendscan.functions.rules import DEFAULT_RULES, TrendRules, all_of, factor, scaled, trend_rule_columns
 from trendscan.operators.ranking import (
+    BROADCAST_ROW_LIMIT,
     approx_value_rank,
     rating_1_to_99,
     top_k,
@@ -208,6 +209,10 @@ def history_rule_flags(stock_bars, index_bars, rules: TrendRules = DEFAULT_RULES
     winners = top_k_per_group(hist.select("dt", "code", "rs"), rules.top_k, "dt", "rs").select(
         "dt", "code", F.lit(True).alias("r8")
     )
+    # at most k winners per stored date: bounded by k and the calendar
+    n_dates = stock_bars.select("dt").distinct().count()
+    if rules.top_k * n_dates <= BROADCAST_ROW_LIMIT:
+        winners = F.broadcast(winners)
     flagged = flagged.join(winners, ["dt", "code"], "left").withColumn("r8", F.coalesce(F.col("r8"), F.lit(False)))
     return flagged.withColumn("passed", F.coalesce(all_of(*[F.col(r) for r in RULE_NAMES]), F.lit(False)))
 
