@@ -1,4 +1,4 @@
-"""Daily market data and trend-template stock screening on Apache Spark.
+"""Daily market data and rule-based trend screening of stocks on Apache Spark.
 
 The package keeps a panel of daily stock bars and a benchmark series up to
 date from landed exchange responses, computes per-symbol factors (moving

@@ -113,12 +113,12 @@ def screen_every_date(spark, tables_dir) -> DataFrame:
     return screens.screen_every_date(*_tables(spark, tables_dir))
 
 
-def screen_custom(spark, tables_dir, screen: screens.Screen = screens.TREND_TEMPLATE) -> DataFrame:
+def screen_custom(spark, tables_dir, screen: screens.Screen = screens.TREND_RULES) -> DataFrame:
     return screens.screen_custom(*_tables(spark, tables_dir), screen)
 
 
 def trend_screen_commented(spark, tables_dir, min_rating: int = 70) -> DataFrame:
-    """``min_rating`` 70: the strength rating a trend template commonly asks
+    """``min_rating`` 70: the strength rating a trend screen commonly asks
     for; the rule text itself only says higher is stronger."""
     return screens.trend_screen_commented(*_tables(spark, tables_dir), min_rating)
 

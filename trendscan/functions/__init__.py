@@ -1,2 +1,2 @@
 """Column-level helpers: arithmetic with IEEE semantics, feed number cleaning,
-date parsing and the trend-template rule expressions."""
+date parsing and the trend rule expressions."""

@@ -17,7 +17,7 @@ def ieee_divide(a: Column | str, b: Column | str) -> Column:
     """Float division with IEEE-754 results for a zero divisor.
 
     ``x / 0`` gives plus or minus infinity and ``0 / 0`` (or ``NaN / 0``) NaN,
-    as NumPy or Polars would. Plain ``/`` raises under ANSI mode and
+    as NumPy would. Plain ``/`` raises under ANSI mode and
     ``try_divide`` returns null, so neither fits returns and ratios.
     """
     a, b = as_col(a), as_col(b)

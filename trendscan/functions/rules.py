@@ -44,7 +44,7 @@ def all_of(*rules: Column) -> Column:
 
 @dataclass(frozen=True)
 class TrendRules:
-    """Thresholds of the eight trend-template rules; defaults as published."""
+    """Thresholds of the eight trend rules, with their customary defaults."""
 
     above_low: float = 1.3
     near_high_floor: float = 0.75

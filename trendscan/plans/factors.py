@@ -1,4 +1,4 @@
-"""The eight screening factors of the trend template, and their parts.
+"""The eight screening factors of the trend screen, and their parts.
 
 Two evaluation paths give the same numbers:
 
@@ -52,7 +52,7 @@ FACTOR_COLUMNS = ["dt", "code", "close", "sma50", "sma150", "sma200", "high52",
 
 @dataclass(frozen=True)
 class FactorSpec:
-    """Parameters of the factor set; the defaults are the trend template's."""
+    """Parameters of the factor set; the defaults are the trend screen's."""
 
     sma_windows: tuple[int, ...] = (50, 150, 200)
     extreme_weeks: int = 52
@@ -313,7 +313,7 @@ def price_momentum(stock_bars: DataFrame, period: int = 20, window: int = 200) -
 def sma_slope(stock_bars: DataFrame, window: int = 200, period: int = 20) -> DataFrame:
     """``(dt, code, sma_slope)``: the ``window``-row average on the latest
     date minus the same average ``period`` rows earlier; null with fewer than
-    ``window + period`` rows. The rising long average the trend template's
+    ``window + period`` rows. The rising long average the trend screen's
     third rule describes."""
     spec = FactorSpec(sma_windows=())
     snap = snapshot_aggregates(stock_bars, stock_bars.limit(0), spec, slope=(window, period), want_rs=False)

@@ -1,4 +1,4 @@
-"""Trend-template screens over the factor snapshot.
+"""Trend screens over the factor snapshot.
 
 The top-k strength rule ranks the whole snapshot (not only the symbols that
 pass the other rules), by ``rs`` descending with ties broken by code; null
@@ -100,7 +100,7 @@ def trend_screen_commented(
     slope_period: int = 20,
     rules: TrendRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The trend template as its prose states it: r1, r2, r4-r7 as in
+    """The trend screen as its rule descriptions state it: r1, r2, r4-r7 as in
     ``trend_screen``, a rising 200-row average (``sma_slope > 0``) in place
     of the momentum rule, and a 1-99 strength rating of at least
     ``min_rating`` in place of the top-k rule."""
@@ -154,7 +154,7 @@ class Screen:
     conditions: dict[str, Compare | TopK] = field(default_factory=dict)
 
 
-TREND_TEMPLATE = Screen(
+TREND_RULES = Screen(
     {
         "r1a": Compare("close", ">", "sma150"),
         "r1b": Compare("close", ">", "sma200"),
@@ -188,7 +188,7 @@ def apply_screen(snapshot: DataFrame, screen: Screen, key: str = "code") -> Data
     return flagged.select(*snapshot.columns)
 
 
-def screen_custom(stock_bars, index_bars, screen: Screen = TREND_TEMPLATE, spec: FactorSpec = DEFAULT_SPEC, extra: DataFrame | None = None) -> DataFrame:
+def screen_custom(stock_bars, index_bars, screen: Screen = TREND_RULES, spec: FactorSpec = DEFAULT_SPEC, extra: DataFrame | None = None) -> DataFrame:
     """Screens the latest snapshot with user-written conditions. ``extra``
     is an optional per-symbol factor table joined on ``code`` first."""
     snap = snapshot_aggregates(stock_bars, index_bars, spec).select(*spec.columns)
