@@ -51,3 +51,16 @@ def test_one_date_path_equals_windowed_path(spark, symbols):
     assert set(snap) == set(hist)
     for code, row in snap.items():
         assert all(_same(row[c], hist[code][c]) for c in SPEC.columns[2:]), (code, row, hist[code])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(symbol, min_size=1, max_size=6), st.integers(min_value=0, max_value=80))
+def test_history_since_a_date_equals_the_full_history_cut(spark, symbols, offset):
+    stock, index = _panel(spark, symbols)
+    since = START + dt.timedelta(days=offset)
+    got = {(r["dt"], r["code"]): r for r in factors.factor_history(stock, index, SPEC, since=since).collect()}
+    full = factors.factor_history(stock, index, SPEC).where(F.col("dt") >= F.lit(since))
+    want = {(r["dt"], r["code"]): r for r in full.collect()}
+    assert set(got) == set(want)
+    for key, row in got.items():
+        assert all(_same(row[c], want[key][c]) for c in SPEC.columns[2:]), (key, row, want[key])

@@ -26,7 +26,7 @@ from trendscan.plans.calendar import trading_calendar as _trading_calendar
 from trendscan.plans.factors import DEFAULT_SPEC, FactorSpec
 from trendscan.session import new_folder
 from trendscan.sources import landing as _landing
-from trendscan.sources.store import BarStore
+from trendscan.sources.store import BarStore, rebalanced
 from trendscan.sources.tables import load_tables, read_landing, table_path
 from trendscan.streaming import jobs as streams
 
@@ -318,22 +318,24 @@ def ingest_factor_increment(store: BarStore, landing: DataFrame, end=None) -> Da
     written over the same dates of the store's factor table."""
     mark = latest_date(store.read("stock_bars"))
     ingest.catch_up(store, landing, end)
-    hist = factors.factor_history(store.read("stock_bars"), store.read("index_bars"))
-    if mark is not None:
-        hist = hist.where(F.col("dt") >= F.lit(to_date(mark)))
+    hist = factors.factor_history(store.read("stock_bars"), store.read("index_bars"), since=mark)
     path = store.path("factor_history")
-    hist.repartition("dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(path)
+    rebalanced(hist).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(path)
     out = spark_read_factors(store, path)
     if mark is not None:
         out = out.where(F.col("dt") >= F.lit(to_date(mark)))
     return out
 
 
-def spark_read_factors(store: BarStore, path: str) -> DataFrame:
-    from trendscan.plans.factors import FACTOR_COLUMNS
+FACTOR_TABLE_SCHEMA = (
+    "dt date, code string, close double, sma50 double, sma150 double, sma200 double, "
+    "high52 double, low52 double, sma_momentum double, rs double"
+)
 
-    schema = "code string, close double, sma50 double, sma150 double, sma200 double, high52 double, low52 double, sma_momentum double, rs double, dt date"
-    return store.spark.read.schema(schema).parquet(path).select(*FACTOR_COLUMNS)
+
+def spark_read_factors(store: BarStore, path: str) -> DataFrame:
+    """The stored factor table (``dt``-partitioned) with its declared schema."""
+    return store.spark.read.schema(FACTOR_TABLE_SCHEMA).parquet(path).select(*factors.FACTOR_COLUMNS)
 
 
 # ------------------------------------------------------------------ streams

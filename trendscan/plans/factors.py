@@ -113,10 +113,18 @@ def factor_history(
     index_bars: DataFrame,
     spec: FactorSpec = DEFAULT_SPEC,
     extra: dict[str, Column] | None = None,
+    since: _dt.date | str | None = None,
 ) -> DataFrame:
     """Every factor for every stored bar, as if that bar's date were the
     latest: later rows never change earlier values. ``extra`` adds further
-    per-symbol window columns computed in the same pass."""
+    per-symbol window columns computed in the same pass. ``since`` keeps
+    only the rows on or after that date and reads just the history they
+    look back on (row-counted factors of ``extra`` must not look further
+    back than the built-in ones)."""
+    since = to_date(since)
+    if since is not None:
+        keep_rows = _snapshot_rows(spec, None)
+        stock_bars = recent_rows(stock_bars, since, keep_rows, 7 * spec.extreme_weeks, and_later=True)
     bars = with_day(stock_bars.select("dt", "code", "close", "high", "low"))
     p = spec.momentum_period
     cols = {
@@ -129,6 +137,8 @@ def factor_history(
     bars = add_moving_averages(bars.withColumns(cols), spec.sma_names)
     bench = F.broadcast(benchmark_returns(index_bars, spec.benchmark))
     out = bars.join(bench, "dt", "left").withColumn("rs", relative_strength_of(F.col("ret"), F.col("index_ret")))
+    if since is not None:
+        out = out.where(F.col("dt") >= F.lit(since))
     return out.select(*spec.columns, *(extra or {}))
 
 
@@ -142,9 +152,12 @@ def _snapshot_rows(spec: FactorSpec, slope: tuple[int, int] | None) -> int:
     return max(need)
 
 
-def recent_rows(stock_bars: DataFrame, d: _dt.date, keep_rows: int, frame_days: int) -> DataFrame:
+def recent_rows(
+    stock_bars: DataFrame, d: _dt.date, keep_rows: int, frame_days: int, and_later: bool = False
+) -> DataFrame:
     """The rows a one-date snapshot on ``d`` needs, without shuffling the
-    whole history.
+    whole history (with ``and_later``, also every row after ``d``, which is
+    what factor rows from ``d`` onwards need).
 
     For every symbol the result holds a complete suffix of its history that
     covers its last ``keep_rows`` rows and every row of the calendar frame
@@ -160,11 +173,12 @@ def recent_rows(stock_bars: DataFrame, d: _dt.date, keep_rows: int, frame_days:
     partial aggregation over two columns; when there are none, older history
     is not read at all.
     """
-    bars = stock_bars.where(F.col("dt") <= F.lit(d)).select("dt", "code", "close", "high", "low")
+    everything = stock_bars.select("dt", "code", "close", "high", "low")
+    bars = everything.where(F.col("dt") <= F.lit(d))
     dates = bars.select("dt").distinct().orderBy(F.col("dt").desc()).limit(keep_rows)
     kept = [r[0] for r in dates.collect()]  # at most keep_rows dates
     cutoff = min(kept[-1], d - _dt.timedelta(days=frame_days - 1)) if kept else d
-    recent = bars.where(F.col("dt") >= F.lit(cutoff))
+    recent = (everything if and_later else bars).where(F.col("dt") >= F.lit(cutoff))
     counts = bars.groupBy("code").agg(
         F.count(F.lit(1)).alias("_all"), F.count_if(F.col("dt") >= F.lit(cutoff)).alias("_recent")
     )

@@ -24,7 +24,7 @@ from trendscan.operators.latest import keep_latest, overlay
 from trendscan.plans.calendar import day_range, pending_dates, stored_mark, trading_days
 from trendscan.sources.landing import VERDICT_COLUMNS, decode_index, decode_stock, decoded_responses, explode_bars, validate_responses
 from trendscan.sources.schemas import BAR_COLUMNS, BENCHMARK_CODE, BENCHMARK_NAME, PRICE_FIELDS
-from trendscan.sources.store import INDEX, STOCK, BarStore
+from trendscan.sources.store import INDEX, STOCK, BarStore, rebalanced
 
 VERSION = ["fetched_at", "fetch_id", "pos"]
 LANDED_COLUMNS = BAR_COLUMNS + ["fetch_id", "fetched_at"]
@@ -93,7 +93,7 @@ QUARANTINE = "quarantine"
 def _write_quarantine(store: BarStore, bad: DataFrame) -> None:
     """Invalid responses of the loaded dates, with their reason, replacing
     earlier verdicts of the same dates (so a rerun writes the same rows)."""
-    bad.repartition("dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    rebalanced(bad).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "dt"
     ).parquet(store.path(QUARANTINE))
 

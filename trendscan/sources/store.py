@@ -51,9 +51,10 @@ class BarStore:
 
     def write_dates(self, table: str, rows: DataFrame, partition: str = "dt") -> None:
         """Replaces the ``partition`` values present in ``rows``; others stay.
-        One task writes each date, so a date is one file."""
+        Rows are rebalanced by date, so a small date is one file and adaptive
+        execution splits a large or hot date over several tasks and files."""
         (
-            rows.repartition(partition)
+            rebalanced(rows, partition)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition)
@@ -78,5 +79,10 @@ class BarStore:
         return stock.unionByName(index)
 
 
+def rebalanced(rows: DataFrame, partition: str = "dt") -> DataFrame:
+    """``rows`` clustered by ``partition`` for a partitioned write."""
+    return rows.hint("rebalance", partition)
+
+
 def date_literals(dates: list[_dt.date]):
     return [F.lit(d) for d in sorted(set(dates))]
