@@ -39,19 +39,14 @@ def _landing_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landing(spark, table_path(tables_dir, "landing"))
 
 
-def open_store(
-    spark: SparkSession, tables_dir: str, store_root: str | None = None, empty: bool = False, index: bool = True
-) -> BarStore:
+def open_store(spark: SparkSession, tables_dir: str, store_root: str | None = None, empty: bool = False) -> BarStore:
     """The store a writing job works on: ``store_root`` as it is, or a fresh
-    copy of the folder's stored tables under the shared work folder (the
-    benchmark table only when ``index``)."""
+    store under the shared work folder whose base is the folder's stored
+    tables (read, never written), or nothing with ``empty``."""
     if store_root:
         return BarStore(spark, store_root)
-    store = BarStore(spark, new_folder(spark, "store"))
-    if not empty:
-        stock, index_bars = _tables(spark, tables_dir)
-        store.seed(stock, index_bars if index else None)
-    return store
+    base = {} if empty else {t: table_path(tables_dir, t) for t in ("stock_bars", "index_bars")}
+    return BarStore(spark, new_folder(spark, "store"), base=base)
 
 
 # ------------------------------------------------------------------ factors
@@ -269,7 +264,7 @@ def fetch_health(spark, tables_dir) -> DataFrame:
 
 
 def upsert_bars(spark, tables_dir, store_root: str | None = None) -> DataFrame:
-    store = open_store(spark, tables_dir, store_root, index=False)
+    store = open_store(spark, tables_dir, store_root)
     return ingest.upsert_bars(store, _landing_of(spark, tables_dir))
 
 
@@ -377,9 +372,7 @@ def streaming_fetch_health(spark, tables_dir, files_per_batch: int | None = None
 def _run_ingest_stream(spark, tables_dir, files_per_batch, root, on_change=None) -> BarStore:
     root = _stream_root(spark, root)
     stock, index = _tables(spark, tables_dir)
-    store = BarStore(spark, root)
-    if not store.exists("stock_bars"):
-        store.seed(stock, index)
+    store = BarStore(spark, root, base={t: table_path(tables_dir, t) for t in ("stock_bars", "index_bars")})
     query = streams.streaming_ingest(
         _landing_stream(spark, tables_dir, files_per_batch),
         store,

@@ -5,6 +5,11 @@ Writes replace only the ``dt`` partitions present in the written rows
 (dynamic partition overwrite), so an upsert touches only the dates it loads,
 and rerunning a load rewrites the same partitions with the same rows. Codes
 stay inside the files, never in folder names, so leading zeros survive.
+
+A store may start from read-only base tables (any Parquet layout): a date
+written to the store replaces that date's base rows, and every other date
+is read from the base. Loads into a fresh store therefore write only the
+dates they touch and never copy or modify the base.
 """
 
 from __future__ import annotations
@@ -24,30 +29,42 @@ INDEX = "index_bars"
 
 
 class BarStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = dict(base or {})
 
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
 
-    def exists(self, table: str) -> bool:
+    def _read_path(self, path: str, schema: T.StructType) -> DataFrame | None:
         try:
-            self.spark.read.schema(BARS_SCHEMA).parquet(self.path(table))
-            return True
+            return self.spark.read.schema(schema).parquet(path)
         except AnalysisException:
-            return False
+            return None
+
+    def exists(self, table: str) -> bool:
+        paths = [self.path(table)] + ([self.base[table]] if table in self.base else [])
+        return any(self._read_path(p, BARS_SCHEMA) is not None for p in paths)
 
     def read(self, table: str, schema=BARS_SCHEMA, columns: list[str] | None = None) -> DataFrame:
-        """The stored table, or an empty frame with its schema when it does
-        not exist yet (a first load creates it)."""
+        """The stored table (written dates, then base rows of every other
+        date), or an empty frame with its schema when neither exists yet (a
+        first load creates it)."""
         if isinstance(schema, str):
             schema = T.StructType.fromDDL(schema)
         columns = columns or [f.name for f in schema.fields]
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(table)).select(*columns)
-        except AnalysisException:
+        written = self._read_path(self.path(table), schema)
+        base = self._read_path(self.base[table], schema) if table in self.base else None
+        if written is None and base is None:
             return self.spark.createDataFrame([], schema).select(*columns)
+        if base is None:
+            return written.select(*columns)
+        if written is None:
+            return base.select(*columns)
+        # the written dates are bounded by the calendar, so they are broadcast
+        replaced = F.broadcast(written.select("dt").distinct())
+        return written.select(*columns).unionByName(base.join(replaced, "dt", "left_anti").select(*columns))
 
     def write_dates(self, table: str, rows: DataFrame, partition: str = "dt") -> None:
         """Replaces the ``partition`` values present in ``rows``; others stay.
