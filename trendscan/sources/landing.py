@@ -143,11 +143,15 @@ def decoded_responses(
 
 def explode_bars(decoded: DataFrame, dataset: str) -> DataFrame:
     """``(fetch_id, fetched_at, dt, pos, code, prices...)`` of one dataset's
-    valid responses."""
-    rows = decoded.where((F.col("dataset") == dataset) & F.col("valid"))
-    return rows.select("fetch_id", "fetched_at", "dt", F.explode("bars").alias("_b")).select(
-        "fetch_id", "fetched_at", "dt", "_b.*"
-    )
+    valid responses; ``bars`` is null for invalid ones.
+
+    ``explode_outer`` and a null check after it keep the parse in one
+    projection: with a plain ``explode`` the optimizer infers a non-empty
+    filter on ``bars`` and pushes it below the projection, which makes every
+    body parse again inside that filter."""
+    rows = decoded.where(F.col("dataset") == dataset)
+    exploded = rows.select("fetch_id", "fetched_at", "dt", F.explode_outer("bars").alias("_b"))
+    return exploded.where(F.col("_b").isNotNull()).select("fetch_id", "fetched_at", "dt", "_b.*")
 
 
 def decode_stock(landing: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -173,8 +177,7 @@ def decode_index(
 def decode_holidays(landing: DataFrame) -> DataFrame:
     """``(holiday)``: the union of the dates listed by all valid holiday
     responses, weekend dates included as listed."""
-    valid = parse_responses(landing.where(F.col("dataset") == "holiday")).where("valid")
-    days = valid.select(F.explode(_records("holiday")).alias("_r")).select(
-        parse_ymd(F.col(f"_r.{HOLIDAY_DATE_FIELD}")).alias("holiday")
-    )
+    parsed = parse_responses(landing.where(F.col("dataset") == "holiday"))
+    listed = parsed.select(F.explode_outer(F.when(F.col("valid"), _records("holiday"))).alias("_r"))
+    days = listed.where(F.col("_r").isNotNull()).select(parse_ymd(F.col(f"_r.{HOLIDAY_DATE_FIELD}")).alias("holiday"))
     return days.distinct()
