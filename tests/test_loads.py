@@ -82,3 +82,17 @@ def test_catch_up_creates_missing_tables_and_reruns_cleanly(spark):
     rerun = ingest.catch_up(store, lan, end=D(2024, 2, 14))
     assert sorted(tuple(r) for r in rerun.tables().select("table", "dt", "code", "close").collect()) == tables
     assert store.read(INDEX).where(F.col("code") == "kospi").count() == 1
+
+
+def test_store_reads_written_dates_over_a_read_only_base(spark, tmp_path):
+    base_path = str(tmp_path / "base_stock.parquet")
+    base_rows = [_bar(D(2024, 1, 2), "000010", 1), _bar(D(2024, 1, 3), "000010", 2), _bar(D(2024, 1, 3), "000020", 3)]
+    spark.createDataFrame(base_rows, BARS_SCHEMA).write.parquet(base_path)
+    before = _files(base_path)
+    store = BarStore(spark, new_folder(spark, "store-base"), base={STOCK: base_path})
+    store.write_dates(STOCK, spark.createDataFrame([_bar(D(2024, 1, 3), "000010", 20)], BARS_SCHEMA))
+    got = sorted((r["dt"], r["code"], r["close"]) for r in store.read(STOCK).collect())
+    # the written date replaces the base rows of that date entirely
+    assert got == [(D(2024, 1, 2), "000010", 1.0), (D(2024, 1, 3), "000010", 20.0)]
+    assert _files(base_path) == before
+    assert store.exists(STOCK) and not store.exists(INDEX)

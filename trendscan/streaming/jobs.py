@@ -123,8 +123,11 @@ def streaming_latest_bars(stream: DataFrame, store: BarStore, checkpoint: str, o
     """Keeps the latest landed version of every stock bar current."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        decoded = decoded_responses(df.where(F.col("dataset") == "stock"))
-        merge_latest(store, LANDED_STOCK, explode_bars(decoded, "stock"), ["dt", "code"])
+        decoded = decoded_responses(df.where(F.col("dataset") == "stock")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            merge_latest(store, LANDED_STOCK, explode_bars(decoded, "stock"), ["dt", "code"])
+        finally:
+            decoded.unpersist()
 
     return _start(stream, batch, checkpoint, once=once)
 
