@@ -3,10 +3,10 @@
 Every function here takes a ``SparkSession`` and the folder holding
 ``stock_bars.parquet``, ``index_bars.parquet`` and ``landing.parquet``, runs
 one job with its default parameters (overridable by keyword) and returns a
-DataFrame. Jobs that write (loads, upserts, streams) copy the stored tables
-into a fresh store under the session's shared work folder
-(``spark.checkpoint.dir``) unless a ``store_root`` is given, so the source
-folder is only ever read.
+DataFrame. Jobs that write (loads, upserts, streams) write into a fresh
+store under the session's shared work folder (``spark.checkpoint.dir``)
+whose read-only base is the folder's stored tables, unless a ``store_root``
+is given; the source folder is only ever read.
 """
 
 from __future__ import annotations
@@ -248,6 +248,13 @@ def pending_dates(spark, tables_dir, end=None) -> DataFrame:
     return _pending_dates(spark, stock, index, _landing_of(spark, tables_dir), end)
 
 
+def missing_responses(spark, tables_dir, end=None) -> DataFrame:
+    """``(dt, dataset)``: pending trading days (as ``pending_dates``) for
+    which no valid stock or benchmark response has landed."""
+    landing = _landing_of(spark, tables_dir)
+    return ingest.missing_responses(pending_dates(spark, tables_dir, end), landing)
+
+
 def latest_landed_bars(spark, tables_dir) -> DataFrame:
     return ingest.latest_landed_bars(_landing_of(spark, tables_dir))
 

@@ -59,6 +59,16 @@ def bar_revisions(stock_bars: DataFrame, landing: DataFrame) -> DataFrame:
     return cells.where(~F.col("stored").eqNullSafe(F.col("landed")))
 
 
+def missing_responses(days: DataFrame, landing: DataFrame, datasets: tuple[str, ...] = ("stock", "index")) -> DataFrame:
+    """``(dt, dataset)`` for each day of ``days`` and each price dataset
+    without any valid landed response: what a load of those days would
+    leave unchanged. The days are bounded by the calendar."""
+    wanted = days.select("dt").distinct().select("dt", F.explode(F.array(*[F.lit(d) for d in datasets])).alias("dataset"))
+    in_days = landing.join(F.broadcast(days.select("dt").distinct()), "dt", "left_semi")
+    good = validate_responses(in_days.where(F.col("dataset").isin(*datasets))).where("valid").select("dt", "dataset")
+    return wanted.join(good.distinct(), ["dt", "dataset"], "left_anti")
+
+
 def fetch_health(landing: DataFrame) -> DataFrame:
     """Per requested ``(dt, dataset)``: fetches, valid fetches, first and
     last arrival, and whether the latest fetch is valid. Verdicts are
