@@ -116,6 +116,10 @@ def value_rank(
         value,
         (offset + F.coalesce(F.sum("_cnt").over(below), F.lit(0)) + F.lit(1)).alias(rank),
     )
+    if n_pairs <= BROADCAST_ROW_LIMIT:
+        # one row per distinct value, counted above: a value shared by many
+        # rows then never concentrates them in one join task
+        ranks = F.broadcast(ranks)
     out = df.join(ranks, value, "left")
     return out.withColumn(total, F.when(F.col(rank).isNotNull(), F.lit(n).cast("bigint"))).select(
         *df.columns, rank, total
