@@ -96,3 +96,20 @@ def test_store_reads_written_dates_over_a_read_only_base(spark, tmp_path):
     assert got == [(D(2024, 1, 2), "000010", 1.0), (D(2024, 1, 3), "000010", 20.0)]
     assert _files(base_path) == before
     assert store.exists(STOCK) and not store.exists(INDEX)
+
+
+def test_catch_up_in_two_steps_equals_one(spark, data_dir):
+    from oracle_compare import compare
+
+    from trendscan import catalog
+
+    folder = os.path.join(data_dir, "sf0.001")
+    landing = catalog._landing_of(spark, folder)
+    end = D(2025, 12, 31)
+    once = catalog.open_store(spark, folder)
+    ingest.catch_up(once, landing, end=end)
+    twice = catalog.open_store(spark, folder)
+    ingest.catch_up(twice, landing, end=D(2025, 6, 30))
+    ingest.catch_up(twice, landing, end=end)
+    assert compare(twice.tables().toPandas(), once.tables().toPandas()) == []
+    assert once.read(STOCK).agg(F.max("dt")).first()[0] > D(2025, 6, 30)
