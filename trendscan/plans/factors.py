@@ -152,8 +152,22 @@ def _snapshot_rows(spec: FactorSpec, slope: tuple[int, int] | None) -> int:
     return max(need)
 
 
+def latest_dates(stock_bars: DataFrame, n: int, through: _dt.date | None = None) -> list[_dt.date]:
+    """The ``n`` latest distinct stored dates (on or before ``through``),
+    newest first: one small job over the ``dt`` column."""
+    dates = stock_bars.select("dt")
+    if through is not None:
+        dates = dates.where(F.col("dt") <= F.lit(through))
+    return [r[0] for r in dates.distinct().orderBy(F.col("dt").desc()).limit(n).collect()]
+
+
 def recent_rows(
-    stock_bars: DataFrame, d: _dt.date, keep_rows: int, frame_days: int, and_later: bool = False
+    stock_bars: DataFrame,
+    d: _dt.date,
+    keep_rows: int,
+    frame_days: int,
+    and_later: bool = False,
+    kept: list[_dt.date] | None = None,
 ) -> DataFrame:
     """The rows a one-date snapshot on ``d`` needs, without shuffling the
     whole history (with ``and_later``, also every row after ``d``, which is
@@ -175,8 +189,8 @@ def recent_rows(
     """
     everything = stock_bars.select("dt", "code", "close", "high", "low")
     bars = everything.where(F.col("dt") <= F.lit(d))
-    dates = bars.select("dt").distinct().orderBy(F.col("dt").desc()).limit(keep_rows)
-    kept = [r[0] for r in dates.collect()]  # at most keep_rows dates
+    if kept is None:
+        kept = latest_dates(stock_bars, keep_rows, d)
     cutoff = min(kept[-1], d - _dt.timedelta(days=frame_days - 1)) if kept else d
     recent = (everything if and_later else bars).where(F.col("dt") >= F.lit(cutoff))
     counts = bars.groupBy("code").agg(
@@ -210,14 +224,15 @@ def snapshot_aggregates(
     if as_of is not None:
         stock_bars = stock_bars.where(F.col("dt") <= F.lit(as_of))
         index_bars = index_bars.where(F.col("dt") <= F.lit(as_of))
-    d = latest_date(stock_bars)
-    if d is None:
+    keep_rows = _snapshot_rows(spec, slope)
+    kept = latest_dates(stock_bars, keep_rows)
+    if not kept:
         return _empty_snapshot(stock_bars, spec, slope)
+    d = kept[0]
     d_day = (d - _dt.date(1970, 1, 1)).days
-    keep_rows = _snapshot_rows(spec, slope)
     horizon = d_day - 7 * spec.extreme_weeks  # rows on or before this day are outside the frame
 
-    bars = with_day(recent_rows(stock_bars, d, keep_rows, 7 * spec.extreme_weeks))
+    bars = with_day(recent_rows(stock_bars, d, keep_rows, 7 * spec.extreme_weeks, kept=kept))
     back = Window.partitionBy("code").orderBy(F.col(DAY).desc())
     numbered = bars.withColumn("k", F.row_number().over(back)).withColumn(
         "_rows", F.count(F.lit(1)).over(Window.partitionBy("code"))
