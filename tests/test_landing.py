@@ -9,6 +9,7 @@ from trendscan.sources.landing import decode_holidays, decode_index, decode_stoc
 
 D = dt.date(2024, 1, 2)
 
+# The response bodies below are made up for the tests.
 STOCK_OK = json.dumps(
     {
         "OutBlock_1": [
