@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendscan.functions.numeric import ieee_divide
 from trendscan.functions.rules import DEFAULT_RULES, TrendRules
 from trendscan.operators.calendar import date_ordinals
-from trendscan.operators.latest import latest_date
-from trendscan.operators.windows import lead_ratio, rolling_max, rolling_min, symbol_window, with_day
+from trendscan.operators.latest import latest_date, latest_rows
+from trendscan.operators.windows import lead_ratio, rolling_max, rolling_min, with_day
 from trendscan.plans.factors import DEFAULT_SPEC, FactorSpec
 from trendscan.plans.screens import RULE_NAMES, history_rule_flags
 from trendscan.sources.schemas import BAR_COLUMNS, BENCHMARK_CODE
@@ -18,8 +17,7 @@ from trendscan.sources.tables import benchmark_series
 
 def latest_bars(stock_bars: DataFrame) -> DataFrame:
     """The stored bars of the table-wide latest date."""
-    d = latest_date(stock_bars)
-    return stock_bars.where(F.col("dt") == F.lit(d)).select(*BAR_COLUMNS)
+    return latest_rows(stock_bars.select(*BAR_COLUMNS))
 
 
 def _per_symbol(stock_bars: DataFrame) -> DataFrame:

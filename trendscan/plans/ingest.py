@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from trendscan.functions.dates import to_date
 from trendscan.operators.latest import keep_latest, overlay
-from trendscan.plans.calendar import day_range, pending_dates, stored_mark, trading_days
+from trendscan.plans.calendar import day_range, pending_dates, trading_days
 from trendscan.sources.landing import VERDICT_COLUMNS, decode_index, decode_stock, decoded_responses, explode_bars, validate_responses
 from trendscan.sources.schemas import BAR_COLUMNS, BENCHMARK_CODE, BENCHMARK_NAME, PRICE_FIELDS
 from trendscan.sources.store import INDEX, STOCK, BarStore, rebalanced
@@ -199,8 +199,3 @@ def upsert_bars(store: BarStore, landing: DataFrame) -> DataFrame:
         stored = store.read(STOCK).where(F.col("dt").isin(*[F.lit(d) for d in touched]))
         store.write_dates(STOCK, overlay(stored, incoming, ["dt", "code"]))
     return store.read(STOCK)
-
-
-def mark_before(store: BarStore) -> _dt.date | None:
-    return stored_mark(store.read(STOCK), store.read(INDEX))
-

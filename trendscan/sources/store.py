@@ -14,7 +14,6 @@ dates they touch and never copy or modify the base.
 
 from __future__ import annotations
 
-import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,7 +98,3 @@ class BarStore:
 def rebalanced(rows: DataFrame, partition: str = "dt") -> DataFrame:
     """``rows`` clustered by ``partition`` for a partitioned write."""
     return rows.hint("rebalance", partition)
-
-
-def date_literals(dates: list[_dt.date]):
-    return [F.lit(d) for d in sorted(set(dates))]
