@@ -113,3 +113,22 @@ def test_catch_up_in_two_steps_equals_one(spark, data_dir):
     ingest.catch_up(twice, landing, end=end)
     assert compare(twice.tables().toPandas(), once.tables().toPandas()) == []
     assert once.read(STOCK).agg(F.max("dt")).first()[0] > D(2025, 6, 30)
+
+
+def test_a_large_date_is_written_by_several_tasks(spark):
+    store = BarStore(spark, new_folder(spark, "store-hot"))
+    rows = spark.range(200_000).select(
+        F.lit(D(2024, 1, 2)).alias("dt"),
+        F.format_string("%06d", F.col("id")).alias("code"),
+        *[F.col("id").cast("double").alias(c) for c in ["open", "high", "low", "close", "volume", "volume_valued"]],
+    )
+    small = rows.limit(10).withColumn("dt", F.lit(D(2024, 1, 3)))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        store.write_dates(STOCK, rows.unionByName(small).repartition(16))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    hot = [f for f in os.listdir(os.path.join(store.path(STOCK), "dt=2024-01-02")) if f.endswith(".parquet")]
+    cold = [f for f in os.listdir(os.path.join(store.path(STOCK), "dt=2024-01-03")) if f.endswith(".parquet")]
+    assert len(hot) > 1 and len(cold) == 1
+    assert store.read(STOCK).count() == 200_010
