@@ -30,3 +30,17 @@ def test_snapshot_scan_reads_recent_dates_only(spark, data_dir):
     df = catalog.factor_snapshot(spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(dt," in plan
+
+
+def test_keep_latest_combines_before_its_shuffle(spark, data_dir):
+    plan = _plan(catalog.latest_landed_bars(spark, os.path.join(data_dir, "sf0.001")))
+    lines = plan.splitlines()
+    partial = [i for i, line in enumerate(lines) if "partial_max_by" in line]
+    exchange = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(dt" in line]
+    # the plan prints top-down: the partial aggregate sits below (after) the exchange
+    assert partial and exchange and min(partial) > min(exchange)
+
+
+def test_fetch_health_combines_before_its_shuffle(spark, data_dir):
+    plan = _plan(catalog.fetch_health(spark, os.path.join(data_dir, "sf0.001")))
+    assert "partial_count" in plan and "partial_max_by" in plan
