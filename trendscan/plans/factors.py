@@ -4,9 +4,12 @@ Two evaluation paths give the same numbers:
 
 * ``factor_history`` computes every factor for every stored bar with
   per-symbol windows: one exchange on ``code`` and one sort.
-* ``factor_snapshot`` needs one date only. It numbers each symbol's rows
-  from the latest backwards and folds the needed rows into one aggregation
-  per symbol, so nothing slides over the whole history.
+* ``factor_snapshot`` needs one date only. It reads just the recent rows
+  each symbol needs (``recent_rows``: a date cutoff pushed into the scan,
+  plus older rows of symbols with gaps), numbers them from the latest
+  backwards and folds them into one aggregation per symbol, so neither the
+  whole history nor a sliding frame is processed. ``factor_history`` with
+  ``since`` uses the same pruning for the rows of recent dates.
 
 Definitions (``n`` counts the symbol's own rows in date order, gaps are not
 filled):
