@@ -201,6 +201,10 @@ def screen_transitions(spark, tables_dir) -> DataFrame:
     return analytics.screen_transitions(*_tables(spark, tables_dir))
 
 
+def screen_persistence(spark, tables_dir) -> DataFrame:
+    return analytics.screen_persistence(*_tables(spark, tables_dir))
+
+
 def screen_backtest(spark, tables_dir, horizon: int = 20) -> DataFrame:
     return analytics.screen_backtest(*_tables(spark, tables_dir), horizon)
 
