@@ -34,10 +34,20 @@ def _norm(v):
     return v
 
 
-def _rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
+def _rows(df: pd.DataFrame, cols: list[str], nan_is_null: set[str] = frozenset()) -> list[tuple]:
+    """Rows as tuples; in ``nan_is_null`` columns (integers that pandas
+    widened to floats to hold nulls) NaN means null."""
     out = []
     for rec in df[cols].astype(object).itertuples(index=False):
-        out.append(tuple(None if (not isinstance(v, str) and not isinstance(v, float) and pd.isna(v)) else _norm(v) for v in rec))
+        row = []
+        for c, v in zip(cols, rec):
+            if c in nan_is_null and isinstance(v, float) and math.isnan(v):
+                row.append(None)
+            elif not isinstance(v, (str, float)) and pd.isna(v):
+                row.append(None)
+            else:
+                row.append(_norm(v))
+        out.append(tuple(row))
     return out
 
 
@@ -63,8 +73,9 @@ def compare(spark_df: pd.DataFrame, duck_df: pd.DataFrame, rel: float = 1e-9) ->
     if len(spark_df) != len(duck_df):
         problems.append(f"row count {len(spark_df)} vs {len(duck_df)}")
     cols = list(spark_df.columns)
-    a = sorted(_rows(spark_df, cols), key=_key)
-    b = sorted(_rows(duck_df, cols), key=_key)
+    not_float = {c for c in cols if duck_df[c].dtype.kind != "f"}
+    a = sorted(_rows(spark_df, cols, not_float), key=_key)
+    b = sorted(_rows(duck_df, cols, not_float), key=_key)
     for ra, rb in zip(a, b):
         if len(problems) > 5:
             break

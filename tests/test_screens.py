@@ -83,3 +83,20 @@ def test_custom_screen_with_top_k(spark):
     screen = Screen({"price": Compare("close", ">", "sma50"), "strongest": TopK("rs", 1)})
     assert [r["code"] for r in apply_screen(snap, screen).collect()] == ["pass"]
     assert apply_screen(snap, Screen()).count() == len(CASES)
+
+
+def test_exact_rank_within_groups(spark):
+    from trendscan.operators.ranking import value_rank_by_group
+
+    # group 0 holds most rows and a hot value shared by a third of them
+    df = spark.range(4000).select(
+        (F.when(F.col("id") < 3000, F.lit(0)).otherwise(F.col("id") % 3 + 1)).alias("g"),
+        F.col("id").cast("string").alias("code"),
+        F.when(F.col("id") % 3 == 0, F.lit(5.0)).when(F.col("id") % 7 == 0, F.lit(float("nan"))).otherwise((F.col("id") * 37 % 101).cast("double")).alias("v"),
+    )
+    got = value_rank_by_group(df, "g", "v", buckets=8).toPandas()
+    valid = got[got["v"].notna()].copy()
+    want = valid.groupby("g")["v"].rank(method="min")
+    assert (valid["rank"] == want).all()
+    assert (valid["n"] == valid.groupby("g")["v"].transform("count")).all()
+    assert got[got["v"].isna()]["rank"].isna().all()

@@ -126,6 +126,10 @@ def strength_rating(spark, tables_dir) -> DataFrame:
     return screens.strength_rating(*_tables(spark, tables_dir))
 
 
+def strength_rating_history(spark, tables_dir) -> DataFrame:
+    return screens.strength_rating_history(*_tables(spark, tables_dir))
+
+
 def approx_strength_rating(spark, tables_dir) -> DataFrame:
     return screens.strength_rating(*_tables(spark, tables_dir), approximate=True)
 

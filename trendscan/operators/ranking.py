@@ -126,6 +126,46 @@ def value_rank(
     )
 
 
+def value_rank_by_group(
+    df: DataFrame,
+    group: str,
+    value: str,
+    rank: str = "rank",
+    total: str = "n",
+    buckets: int = 64,
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """``value_rank`` within each ``group`` (such as a date), for every group
+    at once and without gathering a group into one task.
+
+    Ties collapse to ``(group, value, count)``; each group's values are cut
+    into ``buckets`` quantile ranges (``percentile_approx``, which merges
+    map-side); each ``(group, range)`` is ranked by its own window task and
+    shifted by the exact count of the group's lower ranges, taken from a
+    table of at most groups x buckets rows. Approximate bounds only move
+    rows between ranges; the ranks stay exact.
+    """
+    pairs = df.where(rankable(value)).groupBy(group, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = pairs.groupBy(group).agg(
+        F.percentile_approx(value, probs, accuracy).alias("_bounds"), F.sum("_cnt").alias(total)
+    )
+    pairs = pairs.join(bounds, group).withColumn(
+        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value)))
+    )
+    per_bucket = pairs.groupBy(group, "_bucket").agg(F.sum("_cnt").alias("_in_bucket"))
+    lower = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(group, "_bucket", F.coalesce(F.sum("_in_bucket").over(lower), F.lit(0)).alias("_offset"))
+    below = Window.partitionBy(group, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = pairs.join(offsets, [group, "_bucket"]).select(
+        group,
+        value,
+        (F.col("_offset") + F.coalesce(F.sum("_cnt").over(below), F.lit(0)) + F.lit(1)).alias(rank),
+        F.col(total).cast("bigint").alias(total),
+    )
+    return df.join(ranks, [group, value], "left").select(*df.columns, rank, total)
+
+
 def approx_value_rank(
     df: DataFrame,
     value: str,

@@ -23,8 +23,16 @@ from trendscan.operators.ranking import (
     top_k_flag,
     top_k_per_group,
     value_rank,
+    value_rank_by_group,
+)
+from trendscan.plans.factors import (
+    DEFAULT_SPEC,
+    FactorSpec,
+    daily_returns,
+    factor_history,
+    relative_strength_of,
+    snapshot_aggregates,
 )
-from trendscan.plans.factors import DEFAULT_SPEC, FactorSpec, factor_history, snapshot_aggregates
 from trendscan.session import materialize
 
 RULE_NAMES = [f"r{i}" for i in range(1, 9)]
@@ -92,6 +100,17 @@ def strength_rating(stock_bars, index_bars, approximate: bool = False) -> DataFr
     return ranked.select("dt", "code", "rs", rating_1_to_99().alias("rating"))
 
 
+def strength_rating_history(stock_bars, index_bars, spec: FactorSpec = DEFAULT_SPEC) -> DataFrame:
+    """``(dt, code, rs, rating)`` for every stored bar: the 1-99 rating of
+    ``rs`` among the symbols with a bar that day, ranked as in
+    ``strength_rating``. Each date is ranked in parallel ranges, so no task
+    holds a whole day's symbols."""
+    returns = daily_returns(stock_bars, index_bars, spec.benchmark)
+    rs = returns.select("dt", "code", relative_strength_of(F.col("ret"), F.col("index_ret")).alias("rs"))
+    ranked = value_rank_by_group(rs, "dt", "rs")
+    return ranked.select("dt", "code", "rs", rating_1_to_99().alias("rating"))
+
+
 def trend_screen_commented(
     stock_bars,
     index_bars,
