@@ -56,3 +56,15 @@ def test_approximate_rating_stays_within_its_bound(spark, sf001):
     ordered = rated.sort_values(["rs", "rating_a"])
     assert ordered["rating_a"].is_monotonic_increasing
     assert both[both["rating"].isna()]["rating_a"].isna().all()
+
+
+def test_latest_landed_bars_ignore_input_order(spark, data_dir):
+    from trendscan.plans import ingest
+    from trendscan.sources.tables import read_landing, table_path
+
+    landing = read_landing(spark, table_path(os.path.join(data_dir, "sf0.01"), "landing"))
+    shuffled = landing.orderBy(F.rand(11)).repartition(7)
+    doubled = shuffled.unionByName(landing.where(F.col("dataset") == "stock"))  # repeated fetches
+    want = ingest.latest_landed_bars(landing).toPandas()
+    assert compare(ingest.latest_landed_bars(shuffled).toPandas(), want) == []
+    assert compare(ingest.latest_landed_bars(doubled).toPandas(), want) == []
