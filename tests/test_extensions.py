@@ -59,3 +59,23 @@ def test_custom_and_outside_factors_attach_by_code(spark):
     assert got["000010"] == 1.5 and all(v is None for c, v in got.items() if c != "000010")
     assert aligned.columns[: len(with_custom.columns)] == with_custom.columns
     assert with_custom.where(F.col("value_mean5").isNull()).count() == 0
+
+
+def test_registered_group_function_matches_a_plain_recursion(spark, data_dir):
+    import os
+
+    from trendscan import catalog
+
+    folder = os.path.join(data_dir, "sf0.001")
+    got = catalog.map_symbol_groups(spark, folder, span=20).toPandas()
+    bars = pd.read_parquet(os.path.join(folder, "stock_bars.parquet")).sort_values(["code", "dt"])
+    alpha = 2 / 21
+    want = {}
+    for code, g in bars.groupby("code"):
+        ema = None
+        for d, c in zip(g["dt"], g["close"]):
+            ema = c if ema is None else alpha * c + (1 - alpha) * ema
+            want[(code, pd.Timestamp(d).date())] = ema
+    assert len(got) == len(want) == len(bars)
+    for row in got.itertuples(index=False):
+        assert abs(row.ema20 - want[(row.code, pd.Timestamp(row.dt).date())]) <= 1e-9 * max(1.0, abs(row.ema20))
