@@ -79,3 +79,16 @@ def test_registered_group_function_matches_a_plain_recursion(spark, data_dir):
     assert len(got) == len(want) == len(bars)
     for row in got.itertuples(index=False):
         assert abs(row.ema20 - want[(row.code, pd.Timestamp(row.dt).date())]) <= 1e-9 * max(1.0, abs(row.ema20))
+
+
+def test_pass_runs(spark):
+    from trendscan.plans.analytics import pass_runs
+
+    # stored dates have ordinals 1..10; A passes on 1-3 and 6-10, B on 2 and 4-5, C on 10 only
+    days = [(dt.date(2024, 1, 1) + dt.timedelta(days=o), o) for o in range(1, 11)]
+    dates = spark.createDataFrame(days, "dt date, o int")
+    day = dict((o, d) for d, o in days)
+    passes = [("A", o) for o in [1, 2, 3, 6, 7, 8, 9, 10]] + [("B", o) for o in [2, 4, 5]] + [("C", 10)]
+    frame = spark.createDataFrame([(day[o], c, o) for c, o in passes], "dt date, code string, o int")
+    got = {r["code"]: (r["current_run"], r["longest_run"], r["last_pass"]) for r in pass_runs(frame, dates, 10).collect()}
+    assert got == {"A": (5, 5, day[10]), "B": (0, 2, day[5]), "C": (1, 1, day[10])}

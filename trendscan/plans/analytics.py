@@ -128,16 +128,12 @@ def screen_backtest(stock_bars: DataFrame, index_bars: DataFrame, horizon: int =
     return per_date.join(F.broadcast(index_fwd), "dt", "left").select("dt", "passed", "with_fwd", "mean_fwd", "index_fwd")
 
 
-def screen_persistence(stock_bars: DataFrame, index_bars: DataFrame, rules: TrendRules = DEFAULT_RULES, spec: FactorSpec = DEFAULT_SPEC) -> DataFrame:
-    """``(code, current_run, longest_run, last_pass)`` for every symbol that
-    ever passes the trend screen: runs count consecutive stored dates on
-    which it passes; ``current_run`` is the run ending on the latest stored
-    date (0 when it does not pass that day). A pass on consecutive stored
-    dates has consecutive date ordinals, so ``ordinal - row number`` is
-    constant within a run."""
-    dates = F.broadcast(date_ordinals(stock_bars))
-    last_o = dates.agg(F.max("o")).first()[0] or 0
-    passes = history_rule_flags(stock_bars, index_bars, rules, spec).where("passed").select("dt", "code").join(dates, "dt")
+def pass_runs(passes: DataFrame, dates: DataFrame, last_o: int) -> DataFrame:
+    """``(code, current_run, longest_run, last_pass)`` from ``passes`` (``dt,
+    code, o``: a symbol passing on the stored date with ordinal ``o``) and
+    the date ordinals. A pass on consecutive stored dates has consecutive
+    ordinals, so ``o - row number`` is constant within a run; runs are
+    counted per symbol, whose rows are bounded by the calendar."""
     runs = passes.withColumn("_run", F.col("o") - F.row_number().over(Window.partitionBy("code").orderBy("o")))
     per_run = runs.groupBy("code", "_run").agg(F.count(F.lit(1)).alias("_len"), F.max("o").alias("_end"), F.max("dt").alias("_end_dt"))
     per_code = per_run.groupBy("code").agg(
@@ -148,3 +144,14 @@ def screen_persistence(stock_bars: DataFrame, index_bars: DataFrame, rules: Tren
     )
     current = F.when(F.col("_last_end") == F.lit(last_o), F.col("_last_len")).otherwise(F.lit(0)).cast("bigint")
     return per_code.select("code", current.alias("current_run"), F.col("longest_run").cast("bigint"), "last_pass")
+
+
+def screen_persistence(stock_bars: DataFrame, index_bars: DataFrame, rules: TrendRules = DEFAULT_RULES, spec: FactorSpec = DEFAULT_SPEC) -> DataFrame:
+    """``(code, current_run, longest_run, last_pass)`` for every symbol that
+    ever passes the trend screen: runs count consecutive stored dates on
+    which it passes; ``current_run`` is the run ending on the latest stored
+    date (0 when it does not pass that day)."""
+    dates = F.broadcast(date_ordinals(stock_bars))
+    last_o = dates.agg(F.max("o")).first()[0] or 0
+    passes = history_rule_flags(stock_bars, index_bars, rules, spec).where("passed").select("dt", "code").join(dates, "dt")
+    return pass_runs(passes, dates, last_o)
