@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendscan.llm.graph import components
-from trendscan.llm.tables import read_table
+from trendscan.llm.tables import read_table, row_key
 from trendscan.session import materialize
 
 SHINGLE_WORDS = 4
@@ -138,11 +138,6 @@ def near_duplicates(
     return rows.join(named, "fp").select("doc_id", "row_key", "fp", "component_id", "component_key")
 
 
-def row_key(doc_id: str, text: str):
-    """A hash that tells rows apart by id and text; equal rows share it."""
-    return F.xxhash64(F.col(doc_id), F.col(text))
-
-
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """The documents without near-duplicates: of each group the row with the
     smallest ``doc_id`` stays, once. Columns stay as they are."""

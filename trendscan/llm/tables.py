@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,3 +16,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def tokenizer_file(name: str) -> str:
     """The path of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
+    """A hash that tells rows apart by id and text; equal rows share it."""
+    return F.xxhash64(F.col(doc_id), F.col(text))
