@@ -13,6 +13,7 @@ import functools
 import os
 import re
 
+import numpy as np
 from tokenizers import Tokenizer
 
 _SPACE = r"\t-\r \x85\xa0  -     　"
@@ -23,8 +24,8 @@ _PIECE = re.compile(
     f"|[{_SPACE}]*[^{_SPACE}{_LETTER}]+|[{_SPACE}]+"
 )
 #: Pieces that a worker remembers before it starts anew, and the longest one
-#: it keeps: at most about 100 MB.
-REMEMBERED_PIECES = 400_000
+#: it keeps: at most about 300 MB.
+REMEMBERED_PIECES = 1_200_000
 LONGEST_REMEMBERED = 48
 
 
@@ -44,9 +45,9 @@ class Encoder:
         if len(self.known) > REMEMBERED_PIECES:
             self.known.clear()
         known = self.known
-        new = list({piece for text in pieces for piece in text if piece not in known})
+        new = list(set().union(*pieces) - known.keys())
         encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update((piece, b"".join(i.to_bytes(4, "little") for i in e.ids)) for piece, e in zip(new, encoded))
+        known.update((piece, np.array(e.ids, "<u4").tobytes()) for piece, e in zip(new, encoded))
         out = [b"".join([known[piece] for piece in text]) for text in pieces]
         for piece in new:
             if len(piece) > LONGEST_REMEMBERED:
