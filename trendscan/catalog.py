@@ -39,6 +39,11 @@ def _landing_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landing(spark, table_path(tables_dir, "landing"))
 
 
+def late_calendars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holiday responses that arrived after everything in the landing table."""
+    return read_landing(spark, table_path(tables_dir, "late_calendars"))
+
+
 def open_store(spark: SparkSession, tables_dir: str, store_root: str | None = None, empty: bool = False) -> BarStore:
     """The store a writing job works on: ``store_root`` as it is, or a fresh
     store under the shared work folder whose base is the folder's stored
@@ -298,6 +303,25 @@ def catch_up(spark, tables_dir, end=None, store_root: str | None = None) -> Data
     return ingest.catch_up(store, _landing_of(spark, tables_dir), end).tables()
 
 
+def quarantine_report(spark, tables_dir, store_root: str | None = None) -> DataFrame:
+    """Load all requested dates, then read back what the load set aside: every
+    invalid response as landed, with the reason."""
+    landing = _landing_of(spark, tables_dir)
+    store = open_store(spark, tables_dir, store_root)
+    report = ingest.load_dates(store, landing, landing.select("dt").distinct()).quarantine
+    return report.select("fetch_id", "dt", "dataset", "status", "reason", "fetched_at", "body")
+
+
+def retract_late_holidays(spark, tables_dir, store_root: str | None = None) -> DataFrame:
+    """Load all requested dates, then undo the days that holiday calendars
+    arriving later declare closed; both tables, read back after the writes."""
+    landing = _landing_of(spark, tables_dir)
+    store = open_store(spark, tables_dir, store_root)
+    ingest.load_dates(store, landing, landing.select("dt").distinct())
+    ingest.retract_closed_days(store, landing, late_calendars(spark, tables_dir))
+    return store.tables()
+
+
 def initial_load(spark, tables_dir, start=None, end=None, store_root: str | None = None) -> DataFrame:
     """Defaults to the first through the last requested date."""
     landing = _landing_of(spark, tables_dir)

@@ -17,12 +17,13 @@ def ieee_divide(a: Column | str, b: Column | str) -> Column:
     """Float division with IEEE-754 results for a zero divisor.
 
     ``x / 0`` gives plus or minus infinity and ``0 / 0`` (or ``NaN / 0``) NaN,
-    as NumPy would. Plain ``/`` raises under ANSI mode and
+    as NumPy would; null on either side gives null. Plain ``/`` raises under ANSI mode and
     ``try_divide`` returns null, so neither fits returns and ratios.
     """
     a, b = as_col(a), as_col(b)
     on_zero = (
-        F.when(F.isnan(a), F.lit(NAN))
+        F.when(a.isNull(), F.lit(None).cast("double"))
+        .when(F.isnan(a), F.lit(NAN))
         .when(a > 0, F.lit(INF))
         .when(a < 0, F.lit(-INF))
         .otherwise(F.lit(NAN))
@@ -42,8 +43,8 @@ def strip_separators(c: Column | str) -> Column:
 
 
 # A feed number after its commas are deleted: optional minus, digits, and an
-# optional dot followed by digits.
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+# optional dot followed by digits; nothing after them, not even a line end.
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def is_feed_number(c: Column | str) -> Column:

@@ -186,7 +186,9 @@ def recent_rows(
     It is the rows on or after a cutoff (the earlier of the ``keep_rows``-th
     latest stored date and the frame start), a date filter that reaches the
     Parquet scan, plus the older rows of the few symbols with gaps that have
-    fewer rows after the cutoff than they need. Those symbols are found by a
+    fewer rows after the cutoff than they need. Symbols without a bar on ``d``
+    (or later, with ``and_later``) have no factors, so their older rows are never
+    read. The symbols with gaps are found by a
     partial aggregation over two columns; when there are none, older history
     is not read at all.
     """
@@ -196,10 +198,12 @@ def recent_rows(
         kept = latest_dates(stock_bars, keep_rows, d)
     cutoff = min(kept[-1], d - _dt.timedelta(days=frame_days - 1)) if kept else d
     recent = (everything if and_later else bars).where(F.col("dt") >= F.lit(cutoff))
-    counts = bars.groupBy("code").agg(
-        F.count(F.lit(1)).alias("_all"), F.count_if(F.col("dt") >= F.lit(cutoff)).alias("_recent")
+    until_d = F.col("dt") <= F.lit(d)
+    counts = (everything if and_later else bars).groupBy("code").agg(
+        F.count_if(until_d).alias("_all"), F.count_if(until_d & (F.col("dt") >= F.lit(cutoff))).alias("_recent"), F.max("dt").alias("_last")
     )
-    short = counts.where(F.col("_recent") < F.least(F.col("_all"), F.lit(keep_rows))).select("code")
+    live = counts.where(F.col("_last") >= F.lit(d))
+    short = live.where(F.col("_recent") < F.least(F.col("_all"), F.lit(keep_rows))).select("code")
     if short.isEmpty():
         return recent
     older = bars.where(F.col("dt") < F.lit(cutoff)).join(short, "code", "left_semi")

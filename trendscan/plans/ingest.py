@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from trendscan.functions.dates import to_date
 from trendscan.operators.latest import keep_latest, overlay
 from trendscan.plans.calendar import day_range, pending_dates, trading_days
-from trendscan.sources.landing import VERDICT_COLUMNS, decode_index, decode_stock, decoded_responses, explode_bars, validate_responses
+from trendscan.sources.landing import decode_index, decode_stock, decoded_responses, explode_bars, invalid_responses, validate_responses
 from trendscan.sources.schemas import BAR_COLUMNS, BENCHMARK_CODE, BENCHMARK_NAME, PRICE_FIELDS
 from trendscan.sources.store import INDEX, STOCK, BarStore, rebalanced
 
@@ -91,17 +91,18 @@ class LoadResult:
     store: BarStore
     loaded_dates: list[_dt.date]
     missing: DataFrame  # (dt, dataset): requested trading days with no valid response
-    quarantine: DataFrame  # invalid responses of the requested dates, with their reason
+    quarantine: DataFrame  # every invalid response set aside so far, with its reason
 
     def tables(self) -> DataFrame:
         return self.store.tables()
 
 
 QUARANTINE = "quarantine"
+QUARANTINE_SCHEMA = "fetch_id bigint, dt date, dataset string, status int, reason string, fetched_at timestamp_ntz, body string"
 
 
 def _write_quarantine(store: BarStore, bad: DataFrame) -> None:
-    """Invalid responses of the loaded dates, with their reason, replacing
+    """All invalid responses of some dates, with their reason, replacing
     earlier verdicts of the same dates (so a rerun writes the same rows)."""
     rebalanced(bad).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "dt"
@@ -120,27 +121,26 @@ def load_dates(
     the benchmark; a requested trading day without a valid response leaves
     its table unchanged.
 
-    The responses of the requested days are parsed once into compact rows
-    (verdict plus typed records, no raw body), kept for the few actions of
-    the load; validation, quarantine, both decoders and the missing-day
-    report all read that one frame.
+    Every response of the requested days, of any dataset and on closed days
+    too, is parsed once into compact rows (verdict plus typed records), kept
+    for the few actions of the load; quarantine, both decoders and the
+    missing-day report all read that one frame. Holiday calendars only stand
+    for their year, so all of them are judged, whatever their date.
     """
-    days = trading_days(dates.select("dt").distinct(), landing).select("dt")
-    day_list = sorted(r[0] for r in days.collect())  # bounded: one row per requested day
     spark = store.spark
-    if not day_list:
-        empty = spark.createDataFrame([], "dt date, dataset string")
-        return LoadResult(store, [], empty, spark.createDataFrame([], validate_schema()))
+    requested = dates.select("dt").distinct()
+    day_list = sorted(r[0] for r in trading_days(requested, landing).select("dt").collect())  # bounded by the calendar
+    calendars = landing.where(F.col("dataset") == "holiday").select("dt")
+    judged = [r[0] for r in requested.unionByName(calendars).distinct().collect()]  # bounded by the calendar
     days = spark.createDataFrame([(d,) for d in day_list], "dt date")
-    in_days = F.col("dt").isin(*[F.lit(d) for d in day_list])
-    prices = landing.where(in_days & F.col("dataset").isin("stock", "index"))
-    decoded = decoded_responses(prices, benchmark_name, benchmark).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = decoded_responses(landing.where(F.col("dt").isin(*[F.lit(d) for d in judged])), benchmark_name, benchmark)
+    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        bad = decoded.where(~F.col("valid")).select(*VERDICT_COLUMNS).dropDuplicates(["fetch_id"])
-        _write_quarantine(store, bad)
+        _write_quarantine(store, invalid_responses(decoded))
+        priced = decoded.where(F.col("dt").isin(*[F.lit(d) for d in day_list]))
         for table, incoming in (
-            (STOCK, keep_latest(explode_bars(decoded, "stock"), ["dt", "code"], VERSION)),
-            (INDEX, keep_latest(explode_bars(decoded, "index"), ["dt"], VERSION)),
+            (STOCK, keep_latest(explode_bars(priced, "stock"), ["dt", "code"], VERSION)),
+            (INDEX, keep_latest(explode_bars(priced, "index"), ["dt"], VERSION)),
         ):
             incoming = incoming.select(*BAR_COLUMNS)
             touched = sorted(r[0] for r in incoming.select("dt").distinct().collect())  # bounded by day_list
@@ -153,12 +153,25 @@ def load_dates(
         missing = _collected(spark, wanted.join(good, ["dt", "dataset"], "left_anti"), "dt date, dataset string")
     finally:
         decoded.unpersist()
-    quarantine = store.read(QUARANTINE, schema=validate_schema()).where(in_days)
-    return LoadResult(store, day_list, missing, quarantine)
+    return LoadResult(store, day_list, missing, store.read(QUARANTINE, schema=QUARANTINE_SCHEMA))
 
 
-def validate_schema() -> str:
-    return "fetch_id bigint, dt date, dataset string, fetched_at timestamp_ntz, valid boolean, reason string"
+def retract_closed_days(store: BarStore, landing: DataFrame, calendars: DataFrame) -> list[_dt.date]:
+    """Undoes loaded days that ``calendars``, holiday responses which arrived
+    after a load of ``landing``, declare closed: such a day gets back the rows
+    it had before any load, if it had any. Returns the days.
+
+    ``store`` must have been opened over its base tables. Invalid calendars
+    close nothing and join the quarantine."""
+    both = landing.unionByName(calendars.select(*landing.columns))
+    load_dates(store, both, store.spark.createDataFrame([], "dt date"))  # no day: only the quarantine
+    open_before = trading_days(landing.select("dt").distinct(), landing).select("dt")
+    closed = sorted(r[0] for r in open_before.join(trading_days(open_before, both), "dt", "left_anti").collect())
+    if closed:
+        for table in (STOCK, INDEX):
+            before = BarStore(store.spark, f"{store.root}/none", store.base).read(table)
+            store.rebuild_dates(table, before.where(F.col("dt").isin(*[F.lit(d) for d in closed])), closed)
+    return closed
 
 
 def _collected(spark, df: DataFrame, schema: str) -> DataFrame:
@@ -191,11 +204,14 @@ def initial_load(store: BarStore, landing: DataFrame, start, end, **kw) -> LoadR
 
 def upsert_bars(store: BarStore, landing: DataFrame) -> DataFrame:
     """Merges every landed stock bar of a trading day into the stored panel;
-    rewrites only the dates with incoming rows."""
-    incoming = latest_landed_bars(landing)
-    incoming = trading_days(incoming, landing).select(*BAR_COLUMNS)
-    touched = sorted(r[0] for r in incoming.select("dt").distinct().collect())  # bounded by the calendar
-    if touched:
-        stored = store.read(STOCK).where(F.col("dt").isin(*[F.lit(d) for d in touched]))
-        store.write_dates(STOCK, overlay(stored, incoming, ["dt", "code"]))
+    rewrites only the dates with incoming rows. Bodies are parsed once: the
+    compact bars are kept while their dates are listed and written."""
+    incoming = trading_days(latest_landed_bars(landing), landing).select(*BAR_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = sorted(r[0] for r in incoming.select("dt").distinct().collect())  # bounded by the calendar
+        if touched:
+            stored = store.read(STOCK).where(F.col("dt").isin(*[F.lit(d) for d in touched]))
+            store.write_dates(STOCK, overlay(stored, incoming, ["dt", "code"]))
+    finally:
+        incoming.unpersist()
     return store.read(STOCK)

@@ -38,6 +38,7 @@ from trendscan.sources.schemas import (
 )
 
 VERDICT_COLUMNS = ["fetch_id", "dt", "dataset", "fetched_at", "valid", "reason"]
+QUARANTINE_COLUMNS = ["fetch_id", "dt", "dataset", "status", "reason", "fetched_at", "body"]
 
 
 def _records(dataset: str) -> Column:
@@ -121,8 +122,8 @@ def decoded_responses(
     typed records of a valid price response (``pos``, ``code`` and the six
     prices). Stock responses keep every record; index responses keep the
     benchmark's own records, stored under ``benchmark_code``. Other rows
-    get null ``bars``. The raw body is dropped here, so whatever is cached
-    or shuffled afterwards is compact."""
+    get null ``bars``. Only invalid responses keep their ``body``, for the
+    quarantine, so whatever is cached or shuffled afterwards is compact."""
     parsed = parse_responses(landing, benchmark_name)
     ds = F.col("dataset")
     stock = F.transform(
@@ -138,7 +139,13 @@ def decoded_responses(
     bars = F.when(F.col("valid") & (ds == "stock"), stock).when(
         F.col("valid") & (ds == "index"), F.transform(index, lambda e: e["_bar"])
     )
-    return parsed.select(*VERDICT_COLUMNS, bars.alias("bars"))
+    return parsed.select(*VERDICT_COLUMNS, "status", F.when(~F.col("valid"), F.col("body")).alias("body"), bars.alias("bars"))
+
+
+def invalid_responses(decoded: DataFrame) -> DataFrame:
+    """The responses of :func:`decoded_responses` that failed a check, as
+    landed and with the reason; exact duplicates once."""
+    return decoded.where(~F.col("valid")).select(*QUARANTINE_COLUMNS).dropDuplicates(["fetch_id"])
 
 
 def explode_bars(decoded: DataFrame, dataset: str) -> DataFrame:

@@ -39,7 +39,9 @@ class BarStore:
     def _read_path(self, path: str, schema: T.StructType) -> DataFrame | None:
         try:
             return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def exists(self, table: str) -> bool:
@@ -57,13 +59,17 @@ class BarStore:
         base = self._read_path(self.base[table], schema) if table in self.base else None
         if written is None and base is None:
             return self.spark.createDataFrame([], schema).select(*columns)
+        if written is not None and "code" in schema.fieldNames():
+            bars = written.where(F.col("code").isNotNull())  # see rebuild_dates
+        else:
+            bars = written
         if base is None:
-            return written.select(*columns)
+            return bars.select(*columns)
         if written is None:
             return base.select(*columns)
         # the written dates are bounded by the calendar, so they are broadcast
         replaced = F.broadcast(written.select("dt").distinct())
-        return written.select(*columns).unionByName(base.join(replaced, "dt", "left_anti").select(*columns))
+        return bars.select(*columns).unionByName(base.join(replaced, "dt", "left_anti").select(*columns))
 
     def write_dates(self, table: str, rows: DataFrame, partition: str = "dt") -> None:
         """Replaces the ``partition`` values present in ``rows``; others stay.
@@ -77,6 +83,14 @@ class BarStore:
             .parquet(self.path(table))
         )
 
+    def rebuild_dates(self, table: str, rows: DataFrame, dates: list) -> None:
+        """Replaces all of ``dates`` with ``rows``, also dates without any: each
+        gets one row with a null code, which stands for no bars and is never
+        read back, so that an emptied date isn't left with its old rows."""
+        marks = self.spark.createDataFrame([(d,) for d in dates], "dt date")
+        marks = marks.select(*(F.col("dt") if f.name == "dt" else F.lit(None).cast(f.dataType).alias(f.name) for f in BARS_SCHEMA.fields))
+        self.write_dates(table, rows.select(*BAR_COLUMNS).unionByName(marks.select(*BAR_COLUMNS)))
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Writes a whole table (used to seed or copy a store)."""
         self.write_dates(table, rows.select(*BAR_COLUMNS))

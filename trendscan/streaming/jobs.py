@@ -22,8 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendscan.operators.latest import keep_latest, overlay
 from trendscan.plans.calendar import mark_days
-from trendscan.sources.landing import VERDICT_COLUMNS, decoded_responses, explode_bars, parse_responses
-from trendscan.sources.landing import decode_holidays
+from trendscan.sources.landing import VERDICT_COLUMNS, decode_holidays, decoded_responses, explode_bars, invalid_responses, parse_responses
 from trendscan.sources.schemas import BAR_COLUMNS, BENCHMARK_CODE, BENCHMARK_NAME, LANDING_SCHEMA
 from trendscan.sources.store import INDEX, STOCK, BarStore
 
@@ -95,11 +94,10 @@ def _apply_batch(store: BarStore, batch: DataFrame, batch_id: int, benchmark_nam
     versions, and the holidays the batch lists; invalid responses go to the
     quarantine with their reason. Returns the dates whose landed bars
     changed and the newly listed holidays."""
-    decoded = decoded_responses(batch.where(F.col("dataset").isin("stock", "index")), benchmark_name, benchmark)
+    decoded = decoded_responses(batch, benchmark_name, benchmark)
     decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        bad = decoded.where(~F.col("valid")).select(*VERDICT_COLUMNS).dropDuplicates(["fetch_id"])
-        bad.write.mode("overwrite").parquet(os.path.join(store.path(QUARANTINE), f"batch={batch_id}"))
+        invalid_responses(decoded).write.mode("overwrite").parquet(os.path.join(store.path(QUARANTINE), f"batch={batch_id}"))
         touched = merge_latest(store, LANDED_STOCK, explode_bars(decoded, "stock"), ["dt", "code"])
         touched += merge_latest(store, LANDED_INDEX, explode_bars(decoded, "index"), ["dt"])
     finally:
@@ -174,25 +172,26 @@ def fetch_health_table(store: BarStore) -> DataFrame:
 def rebuild_dates(store: BarStore, initial_stock: DataFrame, initial_index: DataFrame, dates: list) -> bool:
     """Recomputes the stored rows of ``dates`` from the initial tables and
     the landed state: on a trading day the latest landed bars replace the
-    initial ones; on any other day the initial rows stand. Returns whether
-    any landed row was applied."""
+    initial ones; on any other day the initial rows stand, or none. So a day
+    that a later calendar closes loses what was loaded for it. Returns whether
+    any of the dates has landed rows, applied or withdrawn."""
     if not dates:
         return False
     spark = store.spark
     in_dates = F.col("dt").isin(*[F.lit(d) for d in dates])
     days = spark.createDataFrame([(d,) for d in dates], "dt date")
     trading = mark_days(days, all_holidays(store)).where("is_trading").select("dt")
-    applied = False
+    landed_rows = False
     for table, initial, landed in (
         (STOCK, initial_stock, LANDED_STOCK),
         (INDEX, initial_index, LANDED_INDEX),
     ):
-        incoming = store.read(landed, schema=LANDED_SCHEMA).where(in_dates).join(F.broadcast(trading), "dt", "left_semi")
-        incoming = incoming.select(*BAR_COLUMNS)
+        known = store.read(landed, schema=LANDED_SCHEMA).where(in_dates)
+        incoming = known.join(F.broadcast(trading), "dt", "left_semi").select(*BAR_COLUMNS)
         rows = overlay(initial.where(in_dates).select(*BAR_COLUMNS), incoming, ["dt", "code"])
-        store.write_dates(table, rows)
-        applied = applied or bool(incoming.limit(1).count())
-    return applied
+        store.rebuild_dates(table, rows, dates)
+        landed_rows = landed_rows or not known.isEmpty()
+    return landed_rows
 
 
 def streaming_ingest(
@@ -211,7 +210,7 @@ def streaming_ingest(
     Each batch updates the landed state, then rebuilds every date whose
     landed bars or holiday status changed from ``initial_*`` (the tables as
     they were before the stream started) plus the state. ``on_change(store)``
-    runs after a batch that applied landed rows.
+    runs after a batch that applied or withdrew landed rows.
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
