@@ -24,8 +24,8 @@ _PIECE = re.compile(
     f"|[{_SPACE}]*[^{_SPACE}{_LETTER}]+|[{_SPACE}]+"
 )
 #: Pieces that a worker remembers before it starts anew, and the longest one
-#: it keeps: at most about 300 MB.
-REMEMBERED_PIECES = 1_200_000
+#: it keeps: at most about 350 MB.
+REMEMBERED_PIECES = 1_500_000
 LONGEST_REMEMBERED = 48
 
 
@@ -38,6 +38,11 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        #: Whether the tokenizer ignores white space and case, so that fewer pieces differ.
+        self.folds = self._ids([" \n A"]) == self._ids(["a"])
+
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
@@ -45,11 +50,14 @@ class Encoder:
         if len(self.known) > REMEMBERED_PIECES:
             self.known.clear()
         known = self.known
-        new = list(set().union(*pieces) - known.keys())
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update((piece, np.array(e.ids, "<u4").tobytes()) for piece, e in zip(new, encoded))
+        new = {piece: piece for piece in set().union(*pieces) - known.keys()}
+        if self.folds:
+            new = {piece: piece.strip(" \t\n\r\v\f").lower() if piece.isascii() else piece for piece in new}
+        unknown = list(set(new.values()) - known.keys())
+        known.update(zip(unknown, self._ids(unknown)))
+        known.update({piece: known[plain] for piece, plain in new.items()})
         out = [b"".join([known[piece] for piece in text]) for text in pieces]
-        for piece in new:
+        for piece in {*new, *unknown}:
             if len(piece) > LONGEST_REMEMBERED:
                 del known[piece]
         return out
