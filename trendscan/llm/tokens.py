@@ -24,8 +24,8 @@ _PIECE = re.compile(
     f"|[{_SPACE}]*[^{_SPACE}{_LETTER}]+|[{_SPACE}]+"
 )
 #: Pieces that a worker remembers before it starts anew, and the longest one
-#: it keeps: at most about 300 MB.
-REMEMBERED_PIECES = 1_200_000
+#: it keeps: at most about 450 MB.
+REMEMBERED_PIECES = 2_000_000
 LONGEST_REMEMBERED = 48
 
 
