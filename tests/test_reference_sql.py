@@ -16,6 +16,8 @@ LOADS = {
     "initial_load",
     "refresh_and_screen",
     "factor_history_increment",
+    "factor_history_store",
+    "load_report",
     "streaming_ingest",
     "streaming_refresh_and_screen",
 }

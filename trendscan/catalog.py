@@ -20,13 +20,13 @@ from pyspark.sql.utils import AnalysisException
 
 from trendscan.functions.dates import to_date
 from trendscan.operators.latest import latest_date
-from trendscan.plans import analytics, factors, ingest, screens
+from trendscan.plans import analytics, factor_store, factors, ingest, screens
 from trendscan.plans.calendar import pending_dates as _pending_dates
 from trendscan.plans.calendar import trading_calendar as _trading_calendar
 from trendscan.plans.factors import DEFAULT_SPEC, FactorSpec
 from trendscan.session import new_folder
 from trendscan.sources import landing as _landing
-from trendscan.sources.store import BarStore, rebalanced
+from trendscan.sources.store import BarStore
 from trendscan.sources.tables import load_tables, read_landing, table_path
 from trendscan.streaming import jobs as streams
 
@@ -206,6 +206,10 @@ def rule_breadth(spark, tables_dir) -> DataFrame:
     return analytics.rule_breadth(*_tables(spark, tables_dir))
 
 
+def rule_contribution(spark, tables_dir, horizon: int = 20) -> DataFrame:
+    return analytics.rule_contribution(*_tables(spark, tables_dir), horizon)
+
+
 def screen_transitions(spark, tables_dir) -> DataFrame:
     return analytics.screen_transitions(*_tables(spark, tables_dir))
 
@@ -344,32 +348,43 @@ def refresh_and_screen(spark, tables_dir, end=None, store_root: str | None = Non
 def factor_history_increment(spark, tables_dir, end=None, store_root: str | None = None) -> DataFrame:
     """Catch up, then recompute factor rows of the reloaded and new dates."""
     store = open_store(spark, tables_dir, store_root)
-    return ingest_factor_increment(store, _landing_of(spark, tables_dir), end)
-
-
-def ingest_factor_increment(store: BarStore, landing: DataFrame, end=None) -> DataFrame:
-    """Factor rows on or after the stock mark ``M`` from before the load,
-    written over the same dates of the store's factor table."""
-    mark = latest_date(store.read("stock_bars"))
-    ingest.catch_up(store, landing, end)
-    hist = factors.factor_history(store.read("stock_bars"), store.read("index_bars"), since=mark)
-    path = store.path("factor_history")
-    rebalanced(hist).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(path)
-    out = spark_read_factors(store, path)
-    if mark is not None:
-        out = out.where(F.col("dt") >= F.lit(to_date(mark)))
-    return out
+    return factor_store.append_factors(store, _landing_of(spark, tables_dir), end)
 
 
-FACTOR_TABLE_SCHEMA = (
-    "dt date, code string, close double, sma50 double, sma150 double, sma200 double, "
-    "high52 double, low52 double, sma_momentum double, rs double"
-)
+def factor_history_store(spark, tables_dir, end=None, store_root: str | None = None) -> DataFrame:
+    """Keep the stored factor table current through a catch-up, and read it back whole."""
+    store = open_store(spark, tables_dir, store_root)
+    factor_store.build_factors(store)
+    factor_store.append_factors(store, _landing_of(spark, tables_dir), end)
+    return factor_store.read_factors(store)
 
 
-def spark_read_factors(store: BarStore, path: str) -> DataFrame:
-    """The stored factor table (``dt``-partitioned) with its declared schema."""
-    return store.spark.read.schema(FACTOR_TABLE_SCHEMA).parquet(path).select(*factors.FACTOR_COLUMNS)
+def factor_corrections(spark, tables_dir, since="2025-12-01 00:00:00") -> DataFrame:
+    """Load the prices fetched before ``since`` and store their factors, then
+    load the later fetches: returns the factor rows, however old, that these
+    add or correct. Both loads know every holiday calendar."""
+    landing = _landing_of(spark, tables_dir)
+    store = open_store(spark, tables_dir)
+    calendar, late = F.col("dataset") == "holiday", F.col("fetched_at") >= F.lit(since).cast("timestamp_ntz")
+    ingest.load_dates(store, landing.where(calendar | ~late), landing.select("dt").distinct())
+    factor_store.build_factors(store)
+    days = landing.where(~calendar & late).select("dt").distinct()
+    first = days.agg(F.min("dt")).first()[0]
+    if first is None:
+        return factor_store.read_factors(store).limit(0)
+    ingest.load_dates(store, landing, days)
+    return factor_store.correct_factors(store, first)
+
+
+def load_report(spark, tables_dir, dates=None, store_root: str | None = None) -> DataFrame:
+    """Load ``dates`` (by default all that price responses request) and report
+    what the load did to each date of both tables; the report is stored too."""
+    landing = _landing_of(spark, tables_dir)
+    if dates is None:
+        days = landing.where(F.col("dataset").isin("stock", "index")).select("dt").distinct()
+    else:
+        days = spark.createDataFrame([(to_date(d),) for d in dates], "dt date")
+    return ingest.load_with_report(open_store(spark, tables_dir, store_root), landing, days)
 
 
 # ------------------------------------------------------------------ streams

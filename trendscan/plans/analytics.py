@@ -128,6 +128,21 @@ def screen_backtest(stock_bars: DataFrame, index_bars: DataFrame, horizon: int =
     return per_date.join(F.broadcast(index_fwd), "dt", "left").select("dt", "passed", "with_fwd", "mean_fwd", "index_fwd")
 
 
+def rule_contribution(stock_bars: DataFrame, index_bars: DataFrame, horizon: int = 20, rules: TrendRules = DEFAULT_RULES, spec: FactorSpec = DEFAULT_SPEC) -> DataFrame:
+    """What each rule adds to the screen: per rule, the bars that it alone keeps
+    out over all dates (false or null where the other seven are true), how many
+    have a close ``horizon`` rows later, and their mean forward return. The row
+    ``all`` covers the bars that pass; a rule that never decides alone has 0 bars."""
+    flags = history_rule_flags(stock_bars, index_bars, rules, spec, extra={"fwd": lead_ratio("close", horizon)})
+    failed = F.array_compact(F.array(*(F.when(~F.coalesce(F.col(r), F.lit(False)), F.lit(r)) for r in RULE_NAMES)))
+    decided = flags.select("fwd", failed.alias("failed")).where(F.size("failed") <= 1)
+    counts = decided.groupBy(F.coalesce(F.get("failed", F.lit(0)), F.lit("all")).alias("rule")).agg(
+        F.count(F.lit(1)).alias("bars"), F.count("fwd").alias("with_fwd"), F.avg("fwd").alias("mean_fwd")
+    )
+    rows = stock_bars.sparkSession.createDataFrame([(r,) for r in (*RULE_NAMES, "all")], "rule string")
+    return rows.join(counts, "rule", "left").fillna(0, ["bars", "with_fwd"])
+
+
 def pass_runs(passes: DataFrame, dates: DataFrame, last_o: int) -> DataFrame:
     """``(code, current_run, longest_run, last_pass)`` from ``passes`` (``dt,
     code, o``: a symbol passing on the stored date with ordinal ``o``) and

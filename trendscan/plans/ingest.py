@@ -92,6 +92,7 @@ class LoadResult:
     loaded_dates: list[_dt.date]
     missing: DataFrame  # (dt, dataset): requested trading days with no valid response
     quarantine: DataFrame  # every invalid response set aside so far, with its reason
+    changes: DataFrame | None = None  # CHANGES: per date and table, what the load did to the stored rows, if asked for
 
     def tables(self) -> DataFrame:
         return self.store.tables()
@@ -109,12 +110,28 @@ def _write_quarantine(store: BarStore, bad: DataFrame) -> None:
     ).parquet(store.path(QUARANTINE))
 
 
+CHANGES = "dt date, table string, added bigint, changed bigint, unchanged bigint"
+
+
+def count_changes(table: str, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per date, how many incoming bars are new, differ from the stored bar
+    with the same code, or equal it (:data:`CHANGES`)."""
+    old = stored.select("dt", "code", F.struct(*PRICE_FIELDS).alias("old"))
+    both = incoming.select("dt", "code", F.struct(*PRICE_FIELDS).alias("new")).join(old, ["dt", "code"], "left")
+    return both.groupBy("dt").agg(
+        F.count_if(F.col("old").isNull()).alias("added"),
+        F.count_if(F.col("old") != F.col("new")).alias("changed"),
+        F.count_if(F.col("old") == F.col("new")).alias("unchanged"),
+    ).select("dt", F.lit(table).alias("table"), "added", "changed", "unchanged")
+
+
 def load_dates(
     store: BarStore,
     landing: DataFrame,
     dates: DataFrame,
     benchmark_name: str = BENCHMARK_NAME,
     benchmark: str = BENCHMARK_CODE,
+    count: bool = False,
 ) -> LoadResult:
     """Loads the landed responses of ``dates`` (a frame with ``dt``) into
     both stored tables, skipping non-trading days. Stocks are written before
@@ -126,6 +143,9 @@ def load_dates(
     for the few actions of the load; quarantine, both decoders and the
     missing-day report all read that one frame. Holiday calendars only stand
     for their year, so all of them are judged, whatever their date.
+
+    With ``count``, the incoming bars are compared with the stored ones before
+    they replace them.
     """
     spark = store.spark
     requested = dates.select("dt").distinct()
@@ -135,6 +155,7 @@ def load_dates(
     days = spark.createDataFrame([(d,) for d in day_list], "dt date")
     decoded = decoded_responses(landing.where(F.col("dt").isin(*[F.lit(d) for d in judged])), benchmark_name, benchmark)
     decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+    changes = []
     try:
         _write_quarantine(store, invalid_responses(decoded))
         priced = decoded.where(F.col("dt").isin(*[F.lit(d) for d in day_list]))
@@ -147,13 +168,37 @@ def load_dates(
             if not touched:
                 continue
             stored = store.read(table).where(F.col("dt").isin(*[F.lit(d) for d in touched]))
+            if count:
+                changes += count_changes(table, stored, incoming).collect()  # one row for each date
             store.write_dates(table, overlay(stored, incoming, ["dt", "code"]))
         good = decoded.where("valid").select("dt", "dataset").distinct()
         wanted = days.select("dt", F.explode(F.array(F.lit("stock"), F.lit("index"))).alias("dataset"))
         missing = _collected(spark, wanted.join(good, ["dt", "dataset"], "left_anti"), "dt date, dataset string")
     finally:
         decoded.unpersist()
-    return LoadResult(store, day_list, missing, store.read(QUARANTINE, schema=QUARANTINE_SCHEMA))
+    return LoadResult(store, day_list, missing, store.read(QUARANTINE, schema=QUARANTINE_SCHEMA), spark.createDataFrame(changes, CHANGES) if count else None)
+
+
+REPORT = "load_report"
+REPORT_SCHEMA = "dt date, table string, outcome string, added bigint, changed bigint, unchanged bigint"
+
+
+def load_with_report(store: BarStore, landing: DataFrame, dates: DataFrame, **kw) -> DataFrame:
+    """Loads ``dates`` and stores a report (:data:`REPORT_SCHEMA`) with a row for
+    each date and table. ``outcome`` is ``closed`` for a day without trading,
+    ``missing`` without a valid response, which doesn't stop the load, and else
+    ``loaded``. Returns the report of these dates, read back."""
+    days = dates.select("dt").distinct()
+    result = load_dates(store, landing, days, count=True, **kw)
+    opened = store.spark.createDataFrame([(d, True) for d in result.loaded_dates], "dt date, opened boolean")
+    tables = F.when(F.col("dataset") == "stock", STOCK).otherwise(INDEX)
+    missing = result.missing.select("dt", tables.alias("table"), F.lit(True).alias("missing"))
+    rows = days.select("dt", F.explode(F.array(F.lit(STOCK), F.lit(INDEX))).alias("table")).join(opened, "dt", "left")
+    rows = rows.join(missing, ["dt", "table"], "left").join(result.changes, ["dt", "table"], "left")
+    outcome = F.when(F.col("opened").isNull(), "closed").when(F.col("missing"), "missing").otherwise("loaded")
+    report = rows.select("dt", "table", outcome.alias("outcome"), "added", "changed", "unchanged").fillna(0)
+    store.write_dates(REPORT, report)
+    return store.read(REPORT, schema=REPORT_SCHEMA).join(F.broadcast(days), "dt", "left_semi")
 
 
 def retract_closed_days(store: BarStore, landing: DataFrame, calendars: DataFrame) -> list[_dt.date]:
