@@ -84,3 +84,23 @@ def test_holidays_union_and_unpadded_dates(spark):
     ]
     got = sorted(r["holiday"] for r in decode_holidays(landing(spark, rows)).collect())
     assert got == [dt.date(2024, 1, 1), dt.date(2024, 2, 9), dt.date(2024, 2, 12)]
+
+
+def test_malformed_bodies(spark):
+    """Made-up bodies: text after the object, and arrays that hold more than records."""
+    good = json.dumps({"output": [{"IDX_NM": "코스피", **dict.fromkeys(("OPNPRC_IDX", "HGPRC_IDX", "LWPRC_IDX", "CLSPRC_IDX", "ACC_TRDVOL", "ACC_TRDVAL"), "1.5")}]})
+    bodies = [
+        ("index", good, None),
+        ("index", good + " tail", "not_json"),
+        ("index", good + good, "not_json"),
+        ("index", good + "," + good, "not_json"),
+        ("index", good.replace("[{", '["x", {'), None),
+        ("stock", '{"OutBlock_1": ["x"]}', "bad_value"),
+        ("stock", '{"OutBlock_1": "x"}', "no_records"),
+        ("holiday", '{"block1": [5, {"calnd_dd_dy": "2024-01-01"}]}', "bad_value"),
+        ("holiday", "[]", "not_json"),
+        ("holiday", "", "not_json"),
+    ]
+    rows = landing(spark, [(i, D, dataset, 200, body, "2024-01-02T20:00:00") for i, (dataset, body, _) in enumerate(bodies)])
+    assert {r.fetch_id: r.reason for r in validate_responses(rows).collect()} == {i: reason for i, (*_, reason) in enumerate(bodies)}
+    assert sorted((r.fetch_id, r.pos, r.close) for r in decode_index(rows).collect()) == [(0, 0, 1.5), (4, 1, 1.5)]

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendscan.functions.dates import parse_ymd
 from trendscan.functions.numeric import feed_number, is_feed_number
@@ -76,12 +77,31 @@ def _all_ok(arr: Column, check) -> Column:
     return F.coalesce(F.forall(arr, check), F.lit(False))
 
 
+def _parsed(landing: DataFrame) -> DataFrame:
+    """Adds ``_env``, the parsed body, or null unless the body is one JSON object.
+
+    The parser ignores what follows a value and gives up an array that holds
+    anything but records. So the body is read as the only element of an array,
+    where other text can't follow it, and a record array that was given up is
+    read again element by element; what isn't a record has only null fields."""
+    alone = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(ENVELOPE_SCHEMA))
+    parsed = landing.withColumn("_alone", alone).withColumn("_env", F.when(F.size("_alone") == 1, F.col("_alone")[0])).drop("_alone")
+    elements = F.from_json("body", T.StructType([T.StructField(f.name, T.ArrayType(T.StringType())) for f in ENVELOPE_SCHEMA.fields]))
+
+    def records(dataset: str) -> Column:
+        key = RECORD_KEYS[dataset]
+        record = ENVELOPE_SCHEMA[key].dataType.elementType
+        given_up = (F.col("dataset") == dataset) & _records(dataset).isNull()
+        return F.when(given_up, F.transform(elements[key], lambda e: F.from_json(e, record))).otherwise(_records(dataset)).alias(key)
+
+    return parsed.withColumn("_env", F.when(F.col("_env").isNotNull(), F.struct(*(records(d) for d in RECORD_KEYS))))
+
+
 def parse_responses(landing: DataFrame, benchmark_name: str = BENCHMARK_NAME) -> DataFrame:
     """Adds ``_env`` (the parsed body), ``valid`` and ``reason`` to each
     landing row."""
-    parsed = landing.withColumn("_env", F.from_json("body", ENVELOPE_SCHEMA))
+    parsed = _parsed(landing)
     ds = F.col("dataset")
-    is_object = F.json_object_keys("body").isNotNull()
     has_records = (
         F.when(ds == "stock", _non_empty(_records("stock")))
         .when(ds == "index", _non_empty(_kept_index_records(benchmark_name)))
@@ -95,7 +115,7 @@ def parse_responses(landing: DataFrame, benchmark_name: str = BENCHMARK_NAME) ->
     reason = (
         F.when(~F.coalesce(ds.isin(*DATASETS), F.lit(False)), F.lit("dataset"))
         .when(F.coalesce(F.col("status") != 200, F.lit(True)), F.lit("status"))
-        .when(F.col("body").isNull() | ~F.coalesce(is_object, F.lit(False)), F.lit("not_json"))
+        .when(F.col("_env").isNull(), F.lit("not_json"))
         .when(~has_records, F.lit("no_records"))
         .when(~values_ok, F.lit("bad_value"))
     )
