@@ -45,7 +45,7 @@ class Encoder:
         if len(self.known) > REMEMBERED_PIECES:
             self.known.clear()
         known = self.known
-        new = list(set().union(*pieces) - known.keys())
+        new = list(set().union(*pieces).difference(known))
         encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         known.update((piece, np.array(e.ids, "<u4").tobytes()) for piece, e in zip(new, encoded))
         out = [b"".join([known[piece] for piece in text]) for text in pieces]
