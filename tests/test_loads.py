@@ -1,8 +1,10 @@
 """Calendar, pending dates and upserts into a partitioned store."""
 
 import datetime as dt
+import glob
 import os
 
+import pytest
 from landing_rows import holiday_body, landing, stock_body
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ def test_pending_dates_from_the_earlier_mark(spark):
     assert pending_dates(spark, stock, index, lan, end=D(2024, 2, 1)).count() == 0
 
 
+def _date_files(store, table, day):
+    """The data files of a date, of all its versions."""
+    return sorted(glob.glob(os.path.join(store.path(table), "*", f"dt={day}", "*.parquet")))
+
+
 def _files(path):
     return sorted((os.path.join(r, f), os.path.getmtime(os.path.join(r, f))) for r, _, fs in os.walk(path) for f in fs)
 
@@ -47,7 +54,7 @@ def test_upsert_replaces_adds_and_keeps(spark):
     store = BarStore(spark, new_folder(spark, "store-test"))
     stored = [_bar(D(2024, 1, 2), "000010", 1), _bar(D(2024, 1, 3), "000010", 2), _bar(D(2024, 1, 3), "000020", 3)]
     store.seed(spark.createDataFrame(stored, BARS_SCHEMA), None)
-    untouched = _files(os.path.join(store.path(STOCK), "dt=2024-01-02"))
+    untouched = _date_files(store, STOCK, "2024-01-02")
     rows = [
         (1, D(2024, 1, 3), "stock", 200, stock_body([("000010", "20", "20", "20", "20", "1", "20")]), "2024-01-03T18:00:00"),
         (2, D(2024, 1, 3), "stock", 200, stock_body([("000010", "21", "21", "21", "21", "1", "21")]), "2024-01-03T19:00:00"),
@@ -58,7 +65,7 @@ def test_upsert_replaces_adds_and_keeps(spark):
     first = sorted((r["dt"], r["code"], r["close"]) for r in ingest.upsert_bars(store, lan).collect())
     want = [(D(2024, 1, 2), "000010", 1.0), (D(2024, 1, 3), "000010", 21.0), (D(2024, 1, 3), "000020", 3.0), (D(2024, 1, 4), "000010", 4.0)]
     assert first == want
-    assert _files(os.path.join(store.path(STOCK), "dt=2024-01-02")) == untouched
+    assert _date_files(store, STOCK, "2024-01-02") == untouched
     again = sorted((r["dt"], r["code"], r["close"]) for r in ingest.upsert_bars(store, lan).collect())
     assert again == want
 
@@ -84,6 +91,53 @@ def test_catch_up_creates_missing_tables_and_reruns_cleanly(spark):
     assert store.read(INDEX).where(F.col("code") == "kospi").count() == 1
 
 
+def test_a_load_that_stops_before_publishing_changes_nothing(spark, monkeypatch):
+    store = BarStore(spark, new_folder(spark, "store-stopped"))
+    old = [_bar(D(2024, 1, 2), "000010", 1), _bar(D(2024, 1, 3), "000010", 2), _bar(D(2024, 1, 3), "000020", 3)]
+    store.seed(spark.createDataFrame(old, BARS_SCHEMA), None)
+    rows = [
+        (1, D(2024, 1, 3), "stock", 200, stock_body([("000010", "20", "20", "20", "20", "1", "20")]), "2024-01-03T18:00:00"),
+        (2, D(2024, 1, 4), "stock", 200, stock_body([("000010", "4", "4", "4", "4", "1", "4")]), "2024-01-04T18:00:00"),
+    ]
+    lan = landing(spark, rows)
+
+    def stop(self, table, folders):
+        raise RuntimeError("stopped")
+
+    def stored():
+        return sorted((r["dt"], r["code"], r["close"]) for r in store.read(STOCK).collect())
+
+    before = stored()
+    reader = store.read(STOCK)
+    with monkeypatch.context() as patched:
+        patched.setattr(BarStore, "_publish", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            ingest.load_dates(store, lan, lan.select("dt"))
+        with pytest.raises(RuntimeError, match="stopped"):
+            ingest.upsert_bars(store, lan)
+    assert stored() == before and len(before) == 3
+    assert store.replaced_folders(STOCK) == []
+    ingest.load_dates(store, lan, lan.select("dt"))
+    want = [(D(2024, 1, 2), "000010", 1.0), (D(2024, 1, 3), "000010", 20.0), (D(2024, 1, 3), "000020", 3.0), (D(2024, 1, 4), "000010", 4.0)]
+    assert stored() == want
+    # a job that read the table before the load still sees it as it was
+    assert sorted((r["dt"], r["code"], r["close"]) for r in reader.collect()) == before
+    assert [os.path.basename(f) for f in store.replaced_folders(STOCK)] == ["dt=2024-01-03"]
+
+
+def test_a_whole_table_replaces_dates_written_before(spark):
+    store = BarStore(spark, new_folder(spark, "store-whole"))
+    first, second = D(2024, 1, 2), D(2024, 1, 3)
+    frame = lambda *rows: spark.createDataFrame(list(rows), BARS_SCHEMA)
+    store.write_dates(STOCK, frame(_bar(first, "A", 1), _bar(second, "A", 1)))
+    store.write_whole(STOCK, frame(_bar(first, "A", 2), _bar(second, "A", 2)))
+    assert sorted(r["close"] for r in store.read(STOCK).collect()) == [2.0, 2.0]
+    store.write_dates(STOCK, frame(_bar(second, "A", 3)), [first])  # the first date has no rows any more
+    assert [(r["dt"], r["close"]) for r in store.read(STOCK).collect()] == [(second, 3.0)]
+    store.write_dates(STOCK, frame(), [second])
+    assert store.exists(STOCK) and store.read(STOCK).count() == 0
+
+
 def test_store_reads_written_dates_over_a_read_only_base(spark, tmp_path):
     base_path = str(tmp_path / "base_stock.parquet")
     base_rows = [_bar(D(2024, 1, 2), "000010", 1), _bar(D(2024, 1, 3), "000010", 2), _bar(D(2024, 1, 3), "000020", 3)]
@@ -128,7 +182,6 @@ def test_a_large_date_is_written_by_several_tasks(spark):
         store.write_dates(STOCK, rows.unionByName(small).repartition(16))
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    hot = [f for f in os.listdir(os.path.join(store.path(STOCK), "dt=2024-01-02")) if f.endswith(".parquet")]
-    cold = [f for f in os.listdir(os.path.join(store.path(STOCK), "dt=2024-01-03")) if f.endswith(".parquet")]
+    hot, cold = _date_files(store, STOCK, "2024-01-02"), _date_files(store, STOCK, "2024-01-03")
     assert len(hot) > 1 and len(cold) == 1
     assert store.read(STOCK).count() == 200_010

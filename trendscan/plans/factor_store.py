@@ -1,8 +1,8 @@
 """The stored factor table: the factors of every stored bar, kept current
 after loads and corrections.
 
-The table lies beside the bar tables of a store. Its first full version is one
-plain table; later changes rewrite only the dates they touch.
+The table lies beside the bar tables of a store. It is first written whole;
+later changes rewrite only the dates they touch.
 """
 
 from __future__ import annotations
@@ -26,19 +26,14 @@ FACTORS_SCHEMA = (
 TOLERANCE = 1e-9
 
 
-def _table(store: BarStore) -> BarStore:
-    return BarStore(store.spark, store.root, base={FACTORS: store.path("factor_history_first")})
-
-
 def read_factors(store: BarStore) -> DataFrame:
-    return _table(store).read(FACTORS, FACTORS_SCHEMA, FACTOR_COLUMNS)
+    return store.read(FACTORS, FACTORS_SCHEMA, FACTOR_COLUMNS)
 
 
 def build_factors(store: BarStore) -> None:
     """Fills the factor table from the stored bars, unless it has rows."""
     if read_factors(store).isEmpty():
-        history = factor_history(store.read(STOCK), store.read(INDEX))
-        history.write.mode("overwrite").parquet(_table(store).base[FACTORS])
+        store.write_whole(FACTORS, factor_history(store.read(STOCK), store.read(INDEX)))
 
 
 def append_factors(store: BarStore, landing: DataFrame, end=None) -> DataFrame:
@@ -46,7 +41,7 @@ def append_factors(store: BarStore, landing: DataFrame, end=None) -> DataFrame:
     after the stock mark from before the load. Returns those rows."""
     mark = latest_date(store.read(STOCK))
     ingest.catch_up(store, landing, end)
-    _table(store).write_dates(FACTORS, factor_history(store.read(STOCK), store.read(INDEX), since=mark))
+    store.write_dates(FACTORS, factor_history(store.read(STOCK), store.read(INDEX), since=mark))
     rows = read_factors(store)
     return rows if mark is None else rows.where(F.col("dt") >= F.lit(to_date(mark)))
 
@@ -72,5 +67,5 @@ def correct_factors(store: BarStore, since) -> DataFrame:
         changed = changed | _differs(column)
     rows = materialize(now.where(changed).select(*FACTOR_COLUMNS))
     touched = F.broadcast(rows.select("dt").distinct())  # bounded by the calendar
-    _table(store).write_dates(FACTORS, overlay(stored.join(touched, "dt", "left_semi").select(*FACTOR_COLUMNS), rows, ["dt", "code"]))
+    store.write_dates(FACTORS, overlay(stored.join(touched, "dt", "left_semi").select(*FACTOR_COLUMNS), rows, ["dt", "code"]))
     return rows

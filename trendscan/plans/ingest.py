@@ -4,10 +4,10 @@ All jobs share one shape: validate and decode the landed responses, keep
 the latest version of every bar, restrict it to trading days among the
 dates being loaded, and overlay it on the stored rows of those dates.
 Incoming rows replace stored rows with the same ``(dt, code)``; every other
-stored row stays, nothing is deleted, and only the touched ``dt``
-partitions are rewritten. Every step is a pure function of the landing
-table and the stored rows, so rerunning a load (after a stop, a failure or
-a lost executor) writes the same partitions with the same rows.
+stored row stays, nothing is deleted, and only the touched dates are
+rewritten. Every step is a pure function of the landing table and the stored
+rows, and a table changes only when a write is complete, so rerunning a load
+(after a stop, a failure or a lost executor) gives the same tables as one run.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from trendscan.operators.latest import keep_latest, overlay
 from trendscan.plans.calendar import day_range, pending_dates, trading_days
 from trendscan.sources.landing import decode_index, decode_stock, decoded_responses, explode_bars, invalid_responses, validate_responses
 from trendscan.sources.schemas import BAR_COLUMNS, BENCHMARK_CODE, BENCHMARK_NAME, PRICE_FIELDS
-from trendscan.sources.store import INDEX, STOCK, BarStore, rebalanced
+from trendscan.sources.store import INDEX, STOCK, BarStore
 
 VERSION = ["fetched_at", "fetch_id", "pos"]
 LANDED_COLUMNS = BAR_COLUMNS + ["fetch_id", "fetched_at"]
@@ -102,14 +102,6 @@ QUARANTINE = "quarantine"
 QUARANTINE_SCHEMA = "fetch_id bigint, dt date, dataset string, status int, reason string, fetched_at timestamp_ntz, body string"
 
 
-def _write_quarantine(store: BarStore, bad: DataFrame) -> None:
-    """All invalid responses of some dates, with their reason, replacing
-    earlier verdicts of the same dates (so a rerun writes the same rows)."""
-    rebalanced(bad).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "dt"
-    ).parquet(store.path(QUARANTINE))
-
-
 CHANGES = "dt date, table string, added bigint, changed bigint, unchanged bigint"
 
 
@@ -157,7 +149,7 @@ def load_dates(
     decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     changes = []
     try:
-        _write_quarantine(store, invalid_responses(decoded))
+        store.write_dates(QUARANTINE, invalid_responses(decoded))  # a rerun replaces the dates' earlier verdicts
         priced = decoded.where(F.col("dt").isin(*[F.lit(d) for d in day_list]))
         for table, incoming in (
             (STOCK, keep_latest(explode_bars(priced, "stock"), ["dt", "code"], VERSION)),
@@ -215,7 +207,7 @@ def retract_closed_days(store: BarStore, landing: DataFrame, calendars: DataFram
     if closed:
         for table in (STOCK, INDEX):
             before = BarStore(store.spark, f"{store.root}/none", store.base).read(table)
-            store.rebuild_dates(table, before.where(F.col("dt").isin(*[F.lit(d) for d in closed])), closed)
+            store.write_dates(table, before.where(F.col("dt").isin(*[F.lit(d) for d in closed])), closed)
     return closed
 
 

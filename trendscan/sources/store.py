@@ -1,10 +1,11 @@
 """The bar store: the stock panel and the benchmark series as ``dt``-
 partitioned Parquet tables under one root folder.
 
-Writes replace only the ``dt`` partitions present in the written rows
-(dynamic partition overwrite), so an upsert touches only the dates it loads,
-and rerunning a load rewrites the same partitions with the same rows. Codes
-stay inside the files, never in folder names, so leading zeros survive.
+A write puts the dates it replaces into a new folder and then publishes them
+with one small file, which names the folder that now holds each date. Readers
+follow what is published, so a load that stops halfway changes nothing, can be
+repeated, and never disturbs a reader. Each table has one writer at a time.
+Codes stay inside the files, never in folder names, so leading zeros survive.
 
 A store may start from read-only base tables (any Parquet layout): a date
 written to the store replaces that date's base rows, and every other date
@@ -14,7 +15,11 @@ dates they touch and never copy or modify the base.
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
+import uuid
+from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +30,18 @@ from trendscan.sources.schemas import BAR_COLUMNS, BARS_SCHEMA
 
 STOCK = "stock_bars"
 INDEX = "index_bars"
+#: What one write published: its number, and for each date the folder with its
+#: rows, or none for an emptied date. Without a date, a folder holds the whole table.
+PUBLISHED = "number bigint, dt date, folder string"
+
+
+class Published(NamedTuple):
+    """The current state of a table: the last write's number, the folder of the
+    last whole table, and those of the dates written since."""
+
+    number: int
+    whole: str | None
+    dates: dict[_dt.date, str | None]
 
 
 class BarStore:
@@ -36,7 +53,11 @@ class BarStore:
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
 
-    def _read_path(self, path: str, schema: T.StructType) -> DataFrame | None:
+    def _log_path(self, table: str) -> str:
+        return os.path.join(self.root, "published", table)
+
+    def read_folder(self, path: str, schema: T.StructType | str) -> DataFrame | None:
+        """A plain Parquet folder, or None if there is none."""
         try:
             return self.spark.read.schema(schema).parquet(path)
         except AnalysisException as error:
@@ -44,62 +65,78 @@ class BarStore:
                 raise
             return None
 
+    def published(self, table: str) -> Published:
+        """One row for each date reaches the driver."""
+        log = self.read_folder(self._log_path(table), PUBLISHED)
+        rows = log.groupBy("dt").agg(F.max(F.struct("number", "folder")).alias("last")).collect() if log else []
+        last = {r.dt: r["last"] for r in rows}
+        number = max((entry.number for entry in last.values()), default=0)
+        whole = last.pop(None, None)
+        since = whole.number if whole else 0
+        return Published(number, whole.folder if whole else None, {d: e.folder for d, e in last.items() if e.number > since})
+
+    def _publish(self, table: str, folders: dict[_dt.date | None, str | None]) -> None:
+        """Makes written folders current. One file appears at once or not at all."""
+        number = self.published(table).number + 1
+        entries = self.spark.createDataFrame([(number, day, folder) for day, folder in folders.items()], PUBLISHED)
+        entries.coalesce(1).write.mode("append").parquet(self._log_path(table))
+
     def exists(self, table: str) -> bool:
-        paths = [self.path(table)] + ([self.base[table]] if table in self.base else [])
-        return any(self._read_path(p, BARS_SCHEMA) is not None for p in paths)
+        if self.published(table).number:
+            return True
+        return table in self.base and self.read_folder(self.base[table], BARS_SCHEMA) is not None
 
     def read(self, table: str, schema=BARS_SCHEMA, columns: list[str] | None = None) -> DataFrame:
         """The stored table (written dates, then base rows of every other
         date), or an empty frame with its schema when neither exists yet (a
-        first load creates it)."""
+        first load creates it). Later writes don't change a frame once read."""
         if isinstance(schema, str):
             schema = T.StructType.fromDDL(schema)
         columns = columns or [f.name for f in schema.fields]
-        written = self._read_path(self.path(table), schema)
-        base = self._read_path(self.base[table], schema) if table in self.base else None
-        if written is None and base is None:
-            return self.spark.createDataFrame([], schema).select(*columns)
-        if written is not None and "code" in schema.fieldNames():
-            bars = written.where(F.col("code").isNotNull())  # see rebuild_dates
-        else:
-            bars = written
-        if base is None:
-            return bars.select(*columns)
-        if written is None:
-            return base.select(*columns)
-        # the written dates are bounded by the calendar, so they are broadcast
-        replaced = F.broadcast(written.select("dt").distinct())
-        return bars.select(*columns).unionByName(base.join(replaced, "dt", "left_anti").select(*columns))
-
-    def write_dates(self, table: str, rows: DataFrame, partition: str = "dt") -> None:
-        """Replaces the ``partition`` values present in ``rows``; others stay.
-        Rows are rebalanced by date, so a small date is one file and adaptive
-        execution splits a large or hot date over several tasks and files."""
-        (
-            rebalanced(rows, partition)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
-            .parquet(self.path(table))
-        )
-
-    def rebuild_dates(self, table: str, rows: DataFrame, dates: list) -> None:
-        """Replaces all of ``dates`` with ``rows``, also dates without any: each
-        gets one row with a null code, which stands for no bars and is never
-        read back, so that an emptied date isn't left with its old rows."""
-        marks = self.spark.createDataFrame([(d,) for d in dates], "dt date")
-        marks = marks.select(*(F.col("dt") if f.name == "dt" else F.lit(None).cast(f.dataType).alias(f.name) for f in BARS_SCHEMA.fields))
-        self.write_dates(table, rows.select(*BAR_COLUMNS).unionByName(marks.select(*BAR_COLUMNS)))
-
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Writes a whole table (used to seed or copy a store)."""
-        self.write_dates(table, rows.select(*BAR_COLUMNS))
+        _, whole, dates = self.published(table)
+        below = os.path.join(self.path(table), whole) if whole else self.base.get(table)
+        base = self.read_folder(below, schema) if below else None
+        parts = [base.where(~F.col("dt").isin(*dates)) if dates else base] if base is not None else []
+        if folders := [self._date_path(table, folder, day) for day, folder in sorted(dates.items()) if folder]:
+            parts.insert(0, self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*folders))
+        rows = [part.select(*columns) for part in parts] or [self.spark.createDataFrame([], schema).select(*columns)]
+        return rows[0] if len(rows) == 1 else rows[0].unionByName(rows[1])
+
+    def _date_path(self, table: str, folder: str, day: _dt.date) -> str:
+        return os.path.join(self.path(table), folder, f"dt={day}")
+
+    def write_dates(self, table: str, rows: DataFrame, dates: Iterable[_dt.date] = ()) -> None:
+        """Replaces the dates present in ``rows``, and empties those of
+        ``dates`` without rows; all others stay. Rows are rebalanced by date,
+        so a small date is one file and adaptive execution splits a large or
+        hot date over several tasks and files."""
+        folder = _new_folder()
+        path = os.path.join(self.path(table), folder)
+        rows.hint("rebalance", "dt").write.partitionBy("dt").parquet(path)
+        present = self.spark.read.schema(rows.schema).parquet(path).select("dt").distinct().collect()  # bounded by the calendar
+        if folders := {**dict.fromkeys(dates), **{r.dt: folder for r in present}}:
+            self._publish(table, folders)
+
+    def write_whole(self, table: str, rows: DataFrame) -> None:
+        """Replaces a table with all its dates, without a folder for each."""
+        folder = _new_folder()
+        rows.write.parquet(os.path.join(self.path(table), folder))
+        self._publish(table, {None: folder})
+
+    def replaced_folders(self, table: str) -> list[str]:
+        """Folders of dates that later writes replaced. Nothing reads them any
+        more, apart from jobs that started before, so they can be deleted."""
+        log = self.read_folder(self._log_path(table), PUBLISHED)
+        if log is None:
+            return []
+        current = self.published(table).dates
+        old = log.where("dt IS NOT NULL AND folder IS NOT NULL").collect()
+        return sorted(self._date_path(table, r.folder, r.dt) for r in old if current.get(r.dt) != r.folder)
 
     def seed(self, stock_bars: DataFrame | None, index_bars: DataFrame | None) -> "BarStore":
-        if stock_bars is not None:
-            self.replace(STOCK, stock_bars)
-        if index_bars is not None:
-            self.replace(INDEX, index_bars)
+        for table, rows in ((STOCK, stock_bars), (INDEX, index_bars)):
+            if rows is not None:
+                self.write_dates(table, rows.select(*BAR_COLUMNS))
         return self
 
     def tables(self) -> DataFrame:
@@ -109,6 +146,5 @@ class BarStore:
         return stock.unionByName(index)
 
 
-def rebalanced(rows: DataFrame, partition: str = "dt") -> DataFrame:
-    """``rows`` clustered by ``partition`` for a partitioned write."""
-    return rows.hint("rebalance", partition)
+def _new_folder() -> str:
+    return f"load=v{uuid.uuid4().hex}"

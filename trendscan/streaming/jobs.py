@@ -111,7 +111,8 @@ def _apply_batch(store: BarStore, batch: DataFrame, batch_id: int, benchmark_nam
 
 
 def all_holidays(store: BarStore) -> DataFrame:
-    return store.read(HOLIDAYS, schema="holiday date").select("holiday").distinct()
+    listed = store.read_folder(store.path(HOLIDAYS), "holiday date")
+    return store.spark.createDataFrame([], "holiday date") if listed is None else listed.select("holiday").distinct()
 
 
 # --------------------------------------------------------------- latest bars
@@ -189,7 +190,7 @@ def rebuild_dates(store: BarStore, initial_stock: DataFrame, initial_index: Data
         known = store.read(landed, schema=LANDED_SCHEMA).where(in_dates)
         incoming = known.join(F.broadcast(trading), "dt", "left_semi").select(*BAR_COLUMNS)
         rows = overlay(initial.where(in_dates).select(*BAR_COLUMNS), incoming, ["dt", "code"])
-        store.rebuild_dates(table, rows, dates)
+        store.write_dates(table, rows, dates)
         landed_rows = landed_rows or not known.isEmpty()
     return landed_rows
 
