@@ -1,5 +1,5 @@
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from trendscan.llm.boilerplate import documents_without_boilerplate, without_widespread_lines
 
@@ -7,20 +7,42 @@ FOOTER = "All rights are reserved here"
 OWN = "line number {} of document {} says something of its own"
 
 
+def shingles(line):
+    words = line.lower().split()
+    return {tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
+
+
+def copied(texts, wide, count):
+    """Each copy of a text that stands on several sites, with what its copies
+    have in common. ``texts`` has the sites of each text."""
+    lines = {t: {x.strip(" ") for x in t.split("\n")} & wide for t in texts}
+    mostly = [t for t in texts if sum(len(x) for x in set(t.split("\n")) if x.strip(" ") in wide) > len(t) / 2]
+    on = defaultdict(set)
+    for t in mostly:
+        for s in set().union(*map(shingles, t.split("\n"))):
+            on[s] |= texts[t]
+    rest = {t: set().union(*(shingles(x) for x in t.split("\n") if x.strip(" ") not in wide)) for t in mostly}
+    copies = [t for t in mostly if sum(len(on[s]) < 2 for s in rest[t]) <= len(rest[t]) / 2]
+    rarest = {t: min((count[x], x) for x in lines[t]) for t in copies}
+    source = {t: min(rarest[c] for c in copies if rarest[t][1] in lines[c]) for t in copies}
+    return {t: s for t, s in source.items() if len(set().union(*(texts[c] for c in copies if source[c] == s))) > 1}
+
+
 def plain(rows, min_sites=5, min_words=3):
     """The same rule by comparing every line with every other one."""
-
-    def spread(counted):
-        sites = defaultdict(set)
-        for _, text, site in counted:
-            for line in (text or "").split("\n"):
-                if len(line.split()) >= min_words and site is not None:
-                    sites[line.strip(" ")].add(site)
-        return {line for line, s in sites.items() if len(s) >= min_sites}
-
-    wide = spread(rows)
-    whole = [r for r in rows if sum(len(x) for x in set((r[1] or "").split("\n")) if x.strip(" ") in wide) <= len(r[1] or "") / 2]
-    wide &= spread(whole)
+    sites, origins, texts, count = defaultdict(set), defaultdict(set), defaultdict(set), Counter()
+    for _, text, site in rows:
+        texts[text or ""] |= {site} - {None}
+        for line in set((text or "").split("\n")):
+            if len(line.split()) >= min_words:
+                sites[line.strip(" ")] |= {site} - {None}
+                count[line.strip(" ")] += 1
+    wide = {line for line, s in sites.items() if len(s) >= min_sites}
+    source = copied(texts, wide, count)
+    for text, on in texts.items():
+        for line in {x.strip(" ") for x in text.split("\n")} & wide:
+            origins[line] |= {source[text]} if text in source and on else on
+    wide = {line for line in wide if len(origins[line]) >= min_sites}
     return {(i, t if t is None else "\n".join(x for x in t.split("\n") if x.strip(" ") not in wide)) for i, t, _ in rows}
 
 
@@ -40,6 +62,17 @@ def test_lines_on_many_sites_go_and_copied_texts_stay(spark):
     assert without_widespread_lines(docs.limit(0)).count() == 0
 
 
+def test_short_texts_that_share_a_long_passage_lose_it(spark):
+    passage = " ".join(f"shared{n}" for n in range(60))
+    own = lambda i, n: " ".join(f"own{i}x{k}" for k in range(n))
+    rows = [(i, f"{own(i, 40)}\n{passage}", f"site{i}") for i in range(10)] + [(10, f"{own(10, 900)}\n{passage}", "site3")]
+    # articles that were copied as a whole, some with an edited line, all under one notice
+    article = lambda a, edited: [f"{own(f'{a}p{p}', 12)} {'edited' if p == edited else 'as'} written {own(f'{a}q{p}', 12)}" for p in range(8)]
+    rows += [(100 + 10 * a + i, "\n".join([*article(a, i), "This notice stands under every article"]), f"site{i}") for a in range(6) for i in range(10)]
+    found = {r.doc_id: r.text for r in without_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found == {i: "\n".join(x for x in t.split("\n") if x != passage and "notice" not in x) for i, t, _ in rows}
+
+
 def test_documents_table_equals_comparing_lines(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     rows = [tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source").collect()]
