@@ -16,6 +16,14 @@ def test_containment_of_unequal_documents(spark):
         assert abs(r.likeness - r.truth) < 0.1 and r.x == sorted(set(r.x))
 
 
+def test_short_texts_within_long_ones(spark):
+    # of texts with so many words, at most this share may look unlike the text around them
+    for n, most in ((6, 0.12), (8, 0.02), (15, 0.0), (25, 0.0)):
+        rows = spark.createDataFrame([(words(start, n), words(start - 200, 400)) for start in range(1000, 31_000, 100)], "a string, b string")
+        found = [r.likeness for r in add_sketch(add_sketch(rows, "a", "x"), "b", "y").select(containment("x", "y").alias("likeness")).collect()]
+        assert set(found) <= {0.0, 1.0} and found.count(0.0) <= most * len(found)
+
+
 def test_merged_sketch_covers_both_texts(spark):
     rows = spark.createDataFrame([(words(0, 900), words(2000, 900))], "a string, b string")
     both = rows.withColumn("c", F.concat("a", F.lit(" "), "b"))

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-KEPT_SHARE = 1 / 8
+#: High, so that also a short text keeps hashes which a longer one around it keeps too.
+KEPT_SHARE = 3 / 4
 #: Hashes are cut to this many hexadecimal digits; chance matches stay rare within a pair.
 _DIGITS = 12
 
@@ -24,7 +25,12 @@ def add_sketch(docs: DataFrame, text: str, sketch: str, shingle_words: int = SHI
     Words are split at white space and lower-cased; a text shorter than a
     shingle is one shingle. If no hash falls below the share, the smallest one
     is kept, so only texts without words (null ones too) have an empty sketch.
-    Equal texts have equal sketches."""
+    Equal texts have equal sketches.
+
+    A text that lies wholly within a longer one looks unlike it if none of its
+    ``n`` shingles falls below the share, which happens with a chance of
+    ``(1 - share) ** n``: by default 25 % for 5 words, 6 % for 6, 0.4 % for 8
+    and less than one in a million for 15."""
     words = F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"\s+"), lambda w: w != "")
     hashed = docs.withColumn("_words", F.transform(words, lambda w: F.xxhash64(w)))
     last = F.size("_words") - shingle_words + 1
