@@ -34,7 +34,7 @@ def plain(rows, min_sites=5, min_words=3):
     for _, text, site in rows:
         texts[text or ""] |= {site} - {None}
         for line in set((text or "").split("\n")):
-            if len(line.split()) >= min_words:
+            if len(line.split()) >= min_words or len(line.strip()) >= 20:
                 sites[line.strip(" ")] |= {site} - {None}
                 count[line.strip(" ")] += 1
     wide = {line for line, s in sites.items() if len(s) >= min_sites}
@@ -73,6 +73,14 @@ def test_short_texts_that_share_a_long_passage_lose_it(spark):
     assert found == {i: "\n".join(x for x in t.split("\n") if x != passage and "notice" not in x) for i, t, _ in rows}
 
 
+def test_long_lines_of_few_words_go(spark):
+    gone = ["版权所有，未经许可不得转载", "สงวนลิขสิทธิ์ทั้งหมด", "https://example.com/terms-of-use"]
+    stay = ["Read more", "更多", "\t" * 30]
+    rows = [(i, "\n".join([f"{OWN.format(n, i)} and goes on for a while" for n in range(5)] + gone + stay), f"site{i}") for i in range(8)]
+    found = {r.doc_id: r.text for r in without_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found == {i: "\n".join(x for x in t.split("\n") if x not in gone) for i, t, _ in rows}
+
+
 def test_documents_table_equals_comparing_lines(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     rows = [tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source").collect()]

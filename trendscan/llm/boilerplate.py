@@ -16,8 +16,10 @@ from trendscan.llm.tables import read_table, row_key
 from trendscan.session import materialize
 
 MIN_SITES = 5
-#: Shorter lines recur by chance and are left alone.
-MIN_WORDS = 3
+#: Shorter lines recur by chance and are left alone, unless they have so many characters.
+MIN_WORDS, MIN_CHARACTERS = 3, 20
+#: Scripts without spaces between words; two characters count as a word.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 #: Only a text with more than this share of widespread lines can be a copy of another one.
 COPIED_SHARE = 0.5
 #: It is one unless more than this share of its other lines' word shingles stand on its site alone.
@@ -32,6 +34,11 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _long_enough(line: Column, min_words: int) -> Column:
+    words = line.rlike(r"^\s*" + r"\S+\s+" * (min_words - 1) + r"\S")
+    return words | line.rlike(rf"\S.{{{MIN_CHARACTERS - 2},}}\S") | line.rlike(rf"(?:{_UNSPACED}.*?){{{2 * min_words}}}")
+
+
 def _estimate(name: str) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(name, F.lit(_SKETCH_BITS)))
 
@@ -81,7 +88,7 @@ def widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN
     another job's work. Rows without a site don't count as one."""
     texts = docs.select(row_key(doc_id, text).alias("row_key"), F.xxhash64(F.col(text).cast("string")).alias("content"), F.col(site).cast("string").alias("site"), F.col(text).cast("string").alias("text"))
     lines = texts.select("row_key", "content", "site", F.length("text").alias("size"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("text"))
-    lines = lines.where(F.col("text").rlike(r"^\s*" + r"\S+\s+" * (min_words - 1) + r"\S"))
+    lines = lines.where(_long_enough(F.col("text"), min_words))
     lines = lines.select("row_key", "content", "site", "size", _line_hash(F.col("text")).alias("line"), F.length("text").alias("length"))
     wide = lines.groupBy("line").agg(_estimate("site").alias("sites"), F.count("*").alias("texts"))
     wide = materialize(wide.where(F.col("sites") >= min_sites * (1 - _NEAR)).select("line", "texts"))
