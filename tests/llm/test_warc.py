@@ -23,6 +23,13 @@ def test_pages_come_back_whole(spark, tmp_path):
     assert read_archives(write_archives(with_revisits(pages.limit(0)), str(tmp_path / "e"))).count() == 0
 
 
+def test_pages_that_share_an_id_keep_their_payloads(spark, tmp_path):
+    copied, other = "copied " * 300, "other " * 300
+    pages = spark.createDataFrame([(1, "u", copied), (1, "u", other), (9, "u", copied)], "page_id long, url string, html string")
+    found = read_archives(write_archives(with_revisits(pages), str(tmp_path / "w"))).collect()
+    assert {(r.page_id, r.refers_to, r.payload) for r in found} == {(1, 9, None), (1, None, other.encode()), (9, None, copied.encode())}
+
+
 def test_salvage_recovers_all_records_around_damage():
     rng = random.Random(2)
     members = [record(i, "u", bytes(rng.randrange(256) for _ in range(3000)) + b"WARC/1.0\r\n\x1f\x8b\x08", None, DATE) for i in range(12)]

@@ -173,12 +173,14 @@ def salvage(file: BinaryIO, size: int) -> Iterator[Record | Gap]:
 def with_revisits(pages: DataFrame, min_bytes: int = MIN_SHARED_BYTES) -> DataFrame:
     """``pages`` (page_id, url, html) with ``refers_to``: of pages with equal
     payloads of ``min_bytes`` or more, all but that with the largest id refer
-    to it. Only ids and digests are grouped; rows without an id never refer."""
+    to it. Only ids and digests are grouped; rows without an id never refer.
+    Rows that share an id but not the payload are told apart."""
     html = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-    large = pages.where(F.length(html) >= min_bytes).select("page_id", F.sha1(html).alias("digest"))
+    marked = pages.select("page_id", "url", html.alias("html"), F.when(F.length(html) >= min_bytes, F.sha1(html)).alias("digest"))
+    large = marked.where("digest IS NOT NULL").select("page_id", "digest")
     kept = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    again = large.join(kept, "digest").where("page_id != refers_to").select("page_id", "refers_to").distinct()
-    return pages.select("page_id", "url", html.alias("html")).join(again, "page_id", "left")
+    again = large.join(kept, "digest").where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
+    return marked.join(again, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
 
 
 def write_archives(pages: DataFrame, folder: str, date: datetime | None = None) -> DataFrame:
