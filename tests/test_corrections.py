@@ -57,6 +57,14 @@ def test_a_late_calendar_undoes_the_day_it_closes(spark, tmp_path):
             assert keys(store) == [*((r[0], r[1]) for r in stored), (MONDAY, "005930")]
 
 
+def test_a_closed_day_gets_back_what_a_store_was_seeded_with(spark, tmp_path):
+    rows = responses(spark)
+    store = BarStore(spark, str(tmp_path / "seeded")).seed(spark.createDataFrame([STORED], BARS_SCHEMA), None)
+    load_dates(store, rows.where("fetch_id < 6"), rows.select("dt"))
+    assert retract_closed_days(BarStore(spark, store.root), rows.where("fetch_id < 6"), rows.where("fetch_id = 6")) == [FRIDAY]
+    assert keys(store) == [(FRIDAY, "000020"), (MONDAY, "005930")]
+
+
 def test_a_stream_ends_equal_whatever_arrives_last(spark, tmp_path):
     rows = responses(spark).orderBy("fetch_id").collect()
     for name, stored in (("kept", [STORED]), ("none", [])):

@@ -12,6 +12,7 @@ from trendscan.plans.factors import factor_history
 from trendscan.plans.ingest import load_dates
 from trendscan.sources.schemas import BARS_SCHEMA
 from trendscan.sources.store import INDEX, STOCK, BarStore
+from trendscan.sources.tables import load_tables
 
 
 @pytest.fixture
@@ -54,3 +55,14 @@ def test_a_correction_rewrites_only_rows_that_differ(spark, tmp_path):
     now = factor_store.read_factors(store).toPandas()
     assert compare(now, factor_history(store.read(STOCK), store.read(INDEX)).toPandas()) == []
     assert factor_store.correct_factors(store, "2024-01-02").count() == 0
+
+
+def test_the_factor_table_is_whole_after_an_increment(spark, data_dir, tmp_path):
+    folder, root = os.path.join(data_dir, "sf0.001"), str(tmp_path / "store")
+    store = BarStore(spark, root)
+    stock, index = (t.where("dt >= '2024-11-01'") for t in load_tables(spark, folder))
+    store.seed(stock, index)
+    increment = catalog.factor_history_increment(spark, folder, end="2025-01-10", store_root=root)
+    assert 0 < increment.count() < store.read(STOCK).count()
+    whole = catalog.factor_history_store(spark, folder, end="2025-01-10", store_root=root).toPandas()
+    assert compare(whole, factor_history(store.read(STOCK), store.read(INDEX)).toPandas()) == []

@@ -13,6 +13,7 @@ from trendscan.plans.calendar import pending_dates, trading_calendar
 from trendscan.session import new_folder
 from trendscan.sources.schemas import BARS_SCHEMA
 from trendscan.sources.store import INDEX, STOCK, BarStore
+from trendscan.streaming import jobs
 
 D = dt.date
 HOLIDAYS = holiday_body(["2024-01-01", "2024-02-09", "2024-02-12"])
@@ -94,7 +95,7 @@ def test_catch_up_creates_missing_tables_and_reruns_cleanly(spark):
 def test_a_load_that_stops_before_publishing_changes_nothing(spark, monkeypatch):
     store = BarStore(spark, new_folder(spark, "store-stopped"))
     old = [_bar(D(2024, 1, 2), "000010", 1), _bar(D(2024, 1, 3), "000010", 2), _bar(D(2024, 1, 3), "000020", 3)]
-    store.seed(spark.createDataFrame(old, BARS_SCHEMA), None)
+    store.write_dates(STOCK, spark.createDataFrame(old, BARS_SCHEMA))
     rows = [
         (1, D(2024, 1, 3), "stock", 200, stock_body([("000010", "20", "20", "20", "20", "1", "20")]), "2024-01-03T18:00:00"),
         (2, D(2024, 1, 4), "stock", 200, stock_body([("000010", "4", "4", "4", "4", "1", "4")]), "2024-01-04T18:00:00"),
@@ -125,14 +126,14 @@ def test_a_load_that_stops_before_publishing_changes_nothing(spark, monkeypatch)
     assert [os.path.basename(f) for f in store.replaced_folders(STOCK)] == ["dt=2024-01-03"]
 
 
-def test_a_whole_table_replaces_dates_written_before(spark):
+def test_a_write_replaces_the_dates_it_names(spark):
     store = BarStore(spark, new_folder(spark, "store-whole"))
     first, second = D(2024, 1, 2), D(2024, 1, 3)
     frame = lambda *rows: spark.createDataFrame(list(rows), BARS_SCHEMA)
     store.write_dates(STOCK, frame(_bar(first, "A", 1), _bar(second, "A", 1)))
-    store.write_whole(STOCK, frame(_bar(first, "A", 2), _bar(second, "A", 2)))
+    store.write_dates(STOCK, frame(_bar(first, "A", 2), _bar(second, "A", 2)))
     assert sorted(r["close"] for r in store.read(STOCK).collect()) == [2.0, 2.0]
-    store.write_dates(STOCK, frame(_bar(second, "A", 3)), [first])  # the first date has no rows any more
+    store.write_dates(STOCK, frame(_bar(second, "A", 3)), [first, second])  # the first date has no rows any more
     assert [(r["dt"], r["close"]) for r in store.read(STOCK).collect()] == [(second, 3.0)]
     store.write_dates(STOCK, frame(), [second])
     assert store.exists(STOCK) and store.read(STOCK).count() == 0
@@ -185,3 +186,60 @@ def test_a_large_date_is_written_by_several_tasks(spark):
     hot, cold = _date_files(store, STOCK, "2024-01-02"), _date_files(store, STOCK, "2024-01-03")
     assert len(hot) > 1 and len(cold) == 1
     assert store.read(STOCK).count() == 200_010
+
+
+def _undated_and_dated(spark):
+    """Made-up responses; the first two name no date."""
+    body = stock_body([("000030", "9", "9", "9", "9", "1", "9")])
+    return landing(
+        spark,
+        [
+            (1, None, "stock", 200, body, "2024-01-03T17:00:00"),
+            (2, None, "index", 500, "<html>", "2024-01-03T17:00:00"),
+            (3, D(2024, 1, 3), "stock", 200, stock_body([("000010", "20", "20", "20", "20", "1", "20")]), "2024-01-03T18:00:00"),
+        ],
+    )
+
+
+@pytest.mark.parametrize("alone", [True, False])
+def test_a_response_without_a_date_changes_no_table(spark, tmp_path, alone):
+    rows = _undated_and_dated(spark)
+    rows = rows.where("dt IS NULL") if alone else rows
+    old = [_bar(D(2024, 1, 2), "000010", 1), _bar(D(2024, 1, 3), "000020", 3)]
+    want = [(r[0], r[1], r[5]) for r in old]
+    want = want if alone else sorted([*want, (D(2024, 1, 3), "000010", 20.0)])
+
+    def stored(store):
+        return sorted((r["dt"], r["code"], r["close"]) for r in store.read(STOCK).collect())
+
+    upserted, loaded, streamed, latest = (BarStore(spark, str(tmp_path / n)).seed(spark.createDataFrame(old, BARS_SCHEMA), None) for n in "abcd")
+    ingest.upsert_bars(upserted, rows)
+    result = ingest.load_dates(loaded, rows, rows.select("dt"))
+    assert sorted((r.fetch_id, r.reason) for r in result.quarantine.collect()) == [(1, "no_date"), (2, "status")]
+
+    rows.write.parquet(str(tmp_path / "landing"))
+    stream = lambda: spark.readStream.schema(rows.schema).parquet(str(tmp_path / "landing"))
+    initial = spark.createDataFrame(old, BARS_SCHEMA)
+    jobs.streaming_ingest(stream(), streamed, initial, initial.limit(0), str(tmp_path / "c-state")).awaitTermination()
+    assert stored(upserted) == stored(loaded) == stored(streamed) == want
+
+    jobs.streaming_latest_bars(spark.readStream.schema(rows.schema).parquet(str(tmp_path / "landing")), latest, str(tmp_path / "d-state")).awaitTermination()
+    assert jobs.landed_bars(latest).count() == (0 if alone else 1)
+    jobs.streaming_fetch_health(stream(), latest, str(tmp_path / "e-state")).awaitTermination()
+    assert jobs.fetch_health_table(latest).count() == (0 if alone else 1)
+
+
+def test_a_purge_deletes_only_what_was_replaced(spark, tmp_path):
+    store = BarStore(spark, str(tmp_path / "store"))
+    given, first, second = D(2024, 1, 2), D(2024, 1, 3), D(2024, 1, 4)
+    frame = lambda *rows: spark.createDataFrame(list(rows), BARS_SCHEMA)
+    store.seed(frame(_bar(given, "A", 1), _bar(first, "A", 1)), None)
+    store.write_dates(STOCK, frame(_bar(first, "A", 2), _bar(second, "A", 2)))
+    store.write_dates(STOCK, frame(_bar(first, "A", 3)))
+    before = sorted(tuple(r) for r in store.read(STOCK).collect())
+    replaced = store.replaced_folders(STOCK)
+    assert len(replaced) == 1 and BarStore(spark, store.root).purge(STOCK) == []  # written by another run
+    assert store.purge(STOCK) == replaced and store.purge(STOCK) == []
+    assert not os.path.exists(replaced[0])
+    assert sorted(tuple(r) for r in store.read(STOCK).collect()) == before
+    assert [r["close"] for r in store.read(STOCK, given=True).orderBy("dt").collect()] == [1.0, 1.0]

@@ -28,12 +28,12 @@ def day_range(spark: SparkSession, start: _dt.date, end: _dt.date) -> DataFrame:
 
 def mark_days(days: DataFrame, holidays: DataFrame) -> DataFrame:
     """Adds ``is_trading`` and ``reason`` (``weekend``, ``holiday`` or null)
-    to a frame of days. The holiday list is bounded by the calendar, so it
-    is broadcast."""
+    to a frame of days. A missing date doesn't trade. The holiday list is
+    bounded by the calendar, so it is broadcast."""
     h = F.broadcast(holidays.select(F.col("holiday").alias("dt"), F.lit(True).alias("_holiday")))
     joined = days.join(h, "dt", "left")
     reason = F.when(is_weekend("dt"), F.lit("weekend")).when(F.col("_holiday"), F.lit("holiday"))
-    return joined.withColumn("reason", reason).withColumn("is_trading", F.col("reason").isNull()).drop("_holiday")
+    return joined.withColumn("reason", reason).withColumn("is_trading", F.col("dt").isNotNull() & F.col("reason").isNull()).drop("_holiday")
 
 
 def trading_calendar(spark: SparkSession, landing: DataFrame, start, end) -> DataFrame:

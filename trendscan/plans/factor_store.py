@@ -31,9 +31,12 @@ def read_factors(store: BarStore) -> DataFrame:
 
 
 def build_factors(store: BarStore) -> None:
-    """Fills the factor table from the stored bars, unless it has rows."""
-    if read_factors(store).isEmpty():
-        store.write_whole(FACTORS, factor_history(store.read(STOCK), store.read(INDEX)))
+    """Adds the factors of every stored date that the factor table lacks, be it
+    all of them or those before the first load that kept it current."""
+    stock = store.read(STOCK)
+    lacking = stock.select("dt").distinct().join(read_factors(store).select("dt").distinct(), "dt", "left_anti")
+    dates = [r[0] for r in lacking.collect()]  # bounded by the calendar
+    store.write_dates(FACTORS, factor_history(stock, store.read(INDEX)), dates)
 
 
 def append_factors(store: BarStore, landing: DataFrame, end=None) -> DataFrame:
@@ -41,7 +44,10 @@ def append_factors(store: BarStore, landing: DataFrame, end=None) -> DataFrame:
     after the stock mark from before the load. Returns those rows."""
     mark = latest_date(store.read(STOCK))
     ingest.catch_up(store, landing, end)
-    store.write_dates(FACTORS, factor_history(store.read(STOCK), store.read(INDEX), since=mark))
+    stock = store.read(STOCK)
+    reloaded = stock if mark is None else stock.where(F.col("dt") >= F.lit(mark))
+    dates = [r[0] for r in reloaded.select("dt").distinct().collect()]  # bounded by the calendar
+    store.write_dates(FACTORS, factor_history(stock, store.read(INDEX), since=mark), dates)
     rows = read_factors(store)
     return rows if mark is None else rows.where(F.col("dt") >= F.lit(to_date(mark)))
 
@@ -66,6 +72,7 @@ def correct_factors(store: BarStore, since) -> DataFrame:
     for column in values:
         changed = changed | _differs(column)
     rows = materialize(now.where(changed).select(*FACTOR_COLUMNS))
-    touched = F.broadcast(rows.select("dt").distinct())  # bounded by the calendar
-    store.write_dates(FACTORS, overlay(stored.join(touched, "dt", "left_semi").select(*FACTOR_COLUMNS), rows, ["dt", "code"]))
+    touched = [r[0] for r in rows.select("dt").distinct().collect()]  # bounded by the calendar
+    kept = stored.where(F.col("dt").isin(*(F.lit(d) for d in touched))).select(*FACTOR_COLUMNS)
+    store.write_dates(FACTORS, overlay(kept, rows, ["dt", "code"]), touched)
     return rows

@@ -71,11 +71,15 @@ def missing_responses(days: DataFrame, landing: DataFrame, datasets: tuple[str,
 
 def fetch_health(landing: DataFrame) -> DataFrame:
     """Per requested ``(dt, dataset)``: fetches, valid fetches, first and
-    last arrival, and whether the latest fetch is valid. Verdicts are
-    compact, and every aggregate here combines map-side, so a date polled
-    thousands of times costs no more in the shuffle than any other."""
-    v = validate_responses(landing)
-    return v.groupBy("dt", "dataset").agg(
+    last arrival, and whether the latest fetch is valid."""
+    return count_fetches(validate_responses(landing.where("dt IS NOT NULL")))
+
+
+def count_fetches(verdicts: DataFrame) -> DataFrame:
+    """Counts the verdicts of :func:`validate_responses`. They are compact, and
+    every aggregate combines map-side, so a date polled thousands of times costs
+    no more in the shuffle than any other."""
+    return verdicts.groupBy("dt", "dataset").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count_if("valid").alias("valid_fetches"),
         F.min("fetched_at").alias("first_fetch"),
@@ -102,6 +106,21 @@ QUARANTINE = "quarantine"
 QUARANTINE_SCHEMA = "fetch_id bigint, dt date, dataset string, status int, reason string, fetched_at timestamp_ntz, body string"
 
 
+def quarantined(store: BarStore) -> DataFrame:
+    """Every response that loads of this store set aside, once."""
+    rows = store.read_folder(store.path(QUARANTINE), QUARANTINE_SCHEMA)
+    return store.spark.createDataFrame([], QUARANTINE_SCHEMA) if rows is None else rows.dropDuplicates(["fetch_id"])
+
+
+def set_aside(store: BarStore, decoded: DataFrame) -> None:
+    """Appends the invalid responses of :func:`decoded_responses` that the
+    quarantine doesn't hold yet, so a repeated load adds none."""
+    new = invalid_responses(decoded)
+    if (known := store.read_folder(store.path(QUARANTINE), QUARANTINE_SCHEMA)) is not None:
+        new = new.join(known.select("fetch_id"), "fetch_id", "left_anti").select(*new.columns)
+    new.write.mode("append").parquet(store.path(QUARANTINE))
+
+
 CHANGES = "dt date, table string, added bigint, changed bigint, unchanged bigint"
 
 
@@ -131,7 +150,7 @@ def load_dates(
     its table unchanged.
 
     Every response of the requested days, of any dataset and on closed days
-    too, is parsed once into compact rows (verdict plus typed records), kept
+    too, and every one without a date, which loads nowhere, is parsed once into compact rows (verdict plus typed records), kept
     for the few actions of the load; quarantine, both decoders and the
     missing-day report all read that one frame. Holiday calendars only stand
     for their year, so all of them are judged, whatever their date.
@@ -143,13 +162,13 @@ def load_dates(
     requested = dates.select("dt").distinct()
     day_list = sorted(r[0] for r in trading_days(requested, landing).select("dt").collect())  # bounded by the calendar
     calendars = landing.where(F.col("dataset") == "holiday").select("dt")
-    judged = [r[0] for r in requested.unionByName(calendars).distinct().collect()]  # bounded by the calendar
+    judged = [r[0] for r in requested.unionByName(calendars).distinct().collect() if r[0]]  # bounded by the calendar
     days = spark.createDataFrame([(d,) for d in day_list], "dt date")
-    decoded = decoded_responses(landing.where(F.col("dt").isin(*[F.lit(d) for d in judged])), benchmark_name, benchmark)
+    decoded = decoded_responses(landing.where(F.col("dt").isNull() | F.col("dt").isin(*[F.lit(d) for d in judged])), benchmark_name, benchmark)
     decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     changes = []
     try:
-        store.write_dates(QUARANTINE, invalid_responses(decoded))  # a rerun replaces the dates' earlier verdicts
+        set_aside(store, decoded)
         priced = decoded.where(F.col("dt").isin(*[F.lit(d) for d in day_list]))
         for table, incoming in (
             (STOCK, keep_latest(explode_bars(priced, "stock"), ["dt", "code"], VERSION)),
@@ -162,13 +181,13 @@ def load_dates(
             stored = store.read(table).where(F.col("dt").isin(*[F.lit(d) for d in touched]))
             if count:
                 changes += count_changes(table, stored, incoming).collect()  # one row for each date
-            store.write_dates(table, overlay(stored, incoming, ["dt", "code"]))
+            store.write_dates(table, overlay(stored, incoming, ["dt", "code"]), touched)
         good = decoded.where("valid").select("dt", "dataset").distinct()
         wanted = days.select("dt", F.explode(F.array(F.lit("stock"), F.lit("index"))).alias("dataset"))
         missing = _collected(spark, wanted.join(good, ["dt", "dataset"], "left_anti"), "dt date, dataset string")
     finally:
         decoded.unpersist()
-    return LoadResult(store, day_list, missing, store.read(QUARANTINE, schema=QUARANTINE_SCHEMA), spark.createDataFrame(changes, CHANGES) if count else None)
+    return LoadResult(store, day_list, missing, quarantined(store), spark.createDataFrame(changes, CHANGES) if count else None)
 
 
 REPORT = "load_report"
@@ -198,15 +217,15 @@ def retract_closed_days(store: BarStore, landing: DataFrame, calendars: DataFram
     after a load of ``landing``, declare closed: such a day gets back the rows
     it had before any load, if it had any. Returns the days.
 
-    ``store`` must have been opened over its base tables. Invalid calendars
-    close nothing and join the quarantine."""
+    Those rows come from the store's base or from what it was seeded with.
+    Invalid calendars close nothing and join the quarantine."""
     both = landing.unionByName(calendars.select(*landing.columns))
     load_dates(store, both, store.spark.createDataFrame([], "dt date"))  # no day: only the quarantine
     open_before = trading_days(landing.select("dt").distinct(), landing).select("dt")
     closed = sorted(r[0] for r in open_before.join(trading_days(open_before, both), "dt", "left_anti").collect())
     if closed:
         for table in (STOCK, INDEX):
-            before = BarStore(store.spark, f"{store.root}/none", store.base).read(table)
+            before = store.read(table, given=True)
             store.write_dates(table, before.where(F.col("dt").isin(*[F.lit(d) for d in closed])), closed)
     return closed
 
@@ -248,7 +267,7 @@ def upsert_bars(store: BarStore, landing: DataFrame) -> DataFrame:
         touched = sorted(r[0] for r in incoming.select("dt").distinct().collect())  # bounded by the calendar
         if touched:
             stored = store.read(STOCK).where(F.col("dt").isin(*[F.lit(d) for d in touched]))
-            store.write_dates(STOCK, overlay(stored, incoming, ["dt", "code"]))
+            store.write_dates(STOCK, overlay(stored, incoming, ["dt", "code"]), touched)
     finally:
         incoming.unpersist()
     return store.read(STOCK)

@@ -130,6 +130,12 @@ def validate_responses(landing: DataFrame, benchmark_name: str = BENCHMARK_NAME)
     return verdicts.dropDuplicates(["fetch_id"])
 
 
+def _undated() -> Column:
+    """A price response without a date belongs to no day. A holiday calendar
+    only stands for its year, which its records name too."""
+    return F.col("dt").isNull() & (F.col("dataset") != "holiday")
+
+
 def _typed(record: Column, pos: Column, code: Column, fields: list[str]) -> Column:
     prices = [feed_number(record[f]).alias(out) for f, out in zip(fields, PRICE_FIELDS)]
     return F.struct(pos.cast("int").alias("pos"), code.alias("code"), *prices)
@@ -159,24 +165,25 @@ def decoded_responses(
     bars = F.when(F.col("valid") & (ds == "stock"), stock).when(
         F.col("valid") & (ds == "index"), F.transform(index, lambda e: e["_bar"])
     )
-    return parsed.select(*VERDICT_COLUMNS, "status", F.when(~F.col("valid"), F.col("body")).alias("body"), bars.alias("bars"))
+    return parsed.select(*VERDICT_COLUMNS, "status", F.when(~F.col("valid") | _undated(), F.col("body")).alias("body"), bars.alias("bars"))
 
 
 def invalid_responses(decoded: DataFrame) -> DataFrame:
-    """The responses of :func:`decoded_responses` that failed a check, as
-    landed and with the reason; exact duplicates once."""
-    return decoded.where(~F.col("valid")).select(*QUARANTINE_COLUMNS).dropDuplicates(["fetch_id"])
+    """The responses of :func:`decoded_responses` that failed a check or name
+    no date, as landed and with the reason; exact duplicates once."""
+    aside = decoded.where(~F.col("valid") | _undated()).withColumn("reason", F.coalesce("reason", F.lit("no_date")))
+    return aside.select(*QUARANTINE_COLUMNS).dropDuplicates(["fetch_id"])
 
 
 def explode_bars(decoded: DataFrame, dataset: str) -> DataFrame:
     """``(fetch_id, fetched_at, dt, pos, code, prices...)`` of one dataset's
-    valid responses; ``bars`` is null for invalid ones.
+    valid responses with a date; ``bars`` is null for invalid ones.
 
     ``explode_outer`` and a null check after it keep the parse in one
     projection: with a plain ``explode`` the optimizer infers a non-empty
     filter on ``bars`` and pushes it below the projection, which makes every
     body parse again inside that filter."""
-    rows = decoded.where(F.col("dataset") == dataset)
+    rows = decoded.where((F.col("dataset") == dataset) & F.col("dt").isNotNull())
     exploded = rows.select("fetch_id", "fetched_at", "dt", F.explode_outer("bars").alias("_b"))
     return exploded.where(F.col("_b").isNotNull()).select("fetch_id", "fetched_at", "dt", "_b.*")
 

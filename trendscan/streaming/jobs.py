@@ -22,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendscan.operators.latest import keep_latest, overlay
 from trendscan.plans.calendar import mark_days
-from trendscan.sources.landing import VERDICT_COLUMNS, decode_holidays, decoded_responses, explode_bars, invalid_responses, parse_responses
+from trendscan.plans.ingest import count_fetches, set_aside
+from trendscan.sources.landing import decode_holidays, decoded_responses, explode_bars, validate_responses
 from trendscan.sources.schemas import BAR_COLUMNS, BENCHMARK_CODE, BENCHMARK_NAME, LANDING_SCHEMA
 from trendscan.sources.store import INDEX, STOCK, BarStore
 
@@ -30,17 +31,13 @@ VERSION = ["fetched_at", "fetch_id", "pos"]
 LANDED_STOCK = "landed_stock"
 LANDED_INDEX = "landed_index"
 HOLIDAYS = "holidays"
-QUARANTINE = "quarantine"
-HEALTH = "fetch_health"
+VERDICTS = "verdicts"
 LANDED_SCHEMA = (
     "dt date, code string, open double, high double, low double, close double, volume double, "
     "volume_valued double, fetch_id bigint, fetched_at timestamp_ntz, pos int"
 )
 LANDED_COLUMNS = BAR_COLUMNS + VERSION[:2] + ["pos"]
-HEALTH_SCHEMA = (
-    "dt date, dataset string, fetches bigint, valid_fetches bigint, first_fetch timestamp_ntz, "
-    "last_fetch timestamp_ntz, latest_valid boolean"
-)
+VERDICTS_SCHEMA = "fetch_id bigint, dt date, dataset string, fetched_at timestamp_ntz, valid boolean, reason string"
 
 
 def stream_path(path: str) -> str:
@@ -61,8 +58,8 @@ def read_landing_stream(spark: SparkSession, path: str, files_per_batch: int | N
     return reader.parquet(stream_path(path))
 
 
-def _start(stream: DataFrame, fn, checkpoint: str, mode: str = "append", once: bool = True) -> StreamingQuery:
-    writer = stream.writeStream.outputMode(mode).foreachBatch(fn).option("checkpointLocation", checkpoint)
+def _start(stream: DataFrame, fn, checkpoint: str, once: bool = True) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -79,7 +76,7 @@ def merge_latest(store: BarStore, table: str, incoming: DataFrame, keys: list[st
     if touched:
         stored = store.read(table, schema=LANDED_SCHEMA).where(F.col("dt").isin(*[F.lit(d) for d in touched]))
         merged = keep_latest(stored.unionByName(incoming), keys, VERSION)
-        store.write_dates(table, merged.select(*LANDED_COLUMNS))
+        store.write_dates(table, merged.select(*LANDED_COLUMNS), touched)
     return touched
 
 
@@ -97,7 +94,7 @@ def _apply_batch(store: BarStore, batch: DataFrame, batch_id: int, benchmark_nam
     decoded = decoded_responses(batch, benchmark_name, benchmark)
     decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        invalid_responses(decoded).write.mode("overwrite").parquet(os.path.join(store.path(QUARANTINE), f"batch={batch_id}"))
+        set_aside(store, decoded)
         touched = merge_latest(store, LANDED_STOCK, explode_bars(decoded, "stock"), ["dt", "code"])
         touched += merge_latest(store, LANDED_INDEX, explode_bars(decoded, "index"), ["dt"])
     finally:
@@ -134,37 +131,28 @@ def streaming_latest_bars(stream: DataFrame, store: BarStore, checkpoint: str, o
 # --------------------------------------------------------------- fetch health
 
 
-def health_updates(stream: DataFrame) -> DataFrame:
-    """Per ``(dt, dataset)`` fetch statistics as a streaming aggregation.
-    Responses are judged map-side and only their compact verdicts are
-    deduplicated by ``fetch_id`` (an exact copy counts once, in any batch)
-    and aggregated, so the state holds one key per fetch and one row per
-    requested date and dataset."""
-    verdicts = parse_responses(stream).select(*VERDICT_COLUMNS).dropDuplicates(["fetch_id"])
-    return verdicts.groupBy("dt", "dataset").agg(
-        F.count(F.lit(1)).alias("fetches"),
-        F.count_if("valid").alias("valid_fetches"),
-        F.min("fetched_at").alias("first_fetch"),
-        F.max("fetched_at").alias("last_fetch"),
-        F.max_by("valid", F.struct("fetched_at", "fetch_id")).alias("latest_valid"),
-    )
-
-
 def streaming_fetch_health(stream: DataFrame, store: BarStore, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Keeps per-date fetch statistics current in the ``fetch_health``
-    table: each batch's updated groups replace their stored rows."""
+    """Keeps a verdict for every response that names a date, from which
+    :func:`fetch_health_table` counts. Each batch judges its responses once and
+    rewrites the dates they are for; an exact copy counts once, in any batch.
+    So nothing but these compact rows is kept from batch to batch."""
 
-    def batch(updates: DataFrame, batch_id: int) -> None:
-        touched = sorted(r[0] for r in updates.select("dt").distinct().collect())  # bounded by the calendar
-        if touched:
-            stored = store.read(HEALTH, schema=HEALTH_SCHEMA).where(F.col("dt").isin(*[F.lit(d) for d in touched]))
-            store.write_dates(HEALTH, overlay(stored, updates.select(*stored.columns), ["dt", "dataset"]))
+    def batch(df: DataFrame, batch_id: int) -> None:
+        verdicts = validate_responses(df.where("dt IS NOT NULL")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = sorted(r[0] for r in verdicts.select("dt").distinct().collect())  # bounded by the calendar
+            if touched:
+                stored = store.read(VERDICTS, schema=VERDICTS_SCHEMA).where(F.col("dt").isin(*[F.lit(d) for d in touched]))
+                store.write_dates(VERDICTS, overlay(stored, verdicts, ["fetch_id"]), touched)
+        finally:
+            verdicts.unpersist()
 
-    return _start(health_updates(stream), batch, checkpoint, mode="update", once=once)
+    return _start(stream, batch, checkpoint, once=once)
 
 
 def fetch_health_table(store: BarStore) -> DataFrame:
-    return store.read(HEALTH, schema=HEALTH_SCHEMA)
+    """Per-date fetch statistics of everything streamed so far."""
+    return count_fetches(store.read(VERDICTS, schema=VERDICTS_SCHEMA))
 
 
 # --------------------------------------------------------------- ingest
