@@ -64,36 +64,52 @@ def _batches(rows: Iterator[tuple], names: list[str], types: list[pa.DataType])
 
 
 def _tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """The ids of each document, and in one more row for each task how often
+    every id came there."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, end = encoder(tokenizer), end_id.to_bytes(4, "little")
+        own, end, counts = encoder(tokenizer), end_id.to_bytes(4, "little"), np.zeros(1, np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, _ROWS_AT_ONCE):
                 part = batch.slice(at, _ROWS_AT_ONCE)
                 ids = [ids + end for ids in own.encode(part.column(1).to_pylist())]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+                here = np.bincount(np.frombuffer(b"".join(ids), "<u4"), minlength=len(counts))
+                here[: len(counts)] += counts
+                counts = here
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), pa.nulls(len(ids), pa.binary())], ["doc_id", "ids", "counts"])
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([counts.tobytes()])], ["doc_id", "ids", "counts"])
 
-    return docs.mapInArrow(run, "doc_id long, ids binary")
+    return docs.mapInArrow(run, "doc_id long, ids binary, counts binary")
 
 
 def frequency_ranks(tokens: DataFrame) -> np.ndarray:
-    """All ids that occur in ``ids``, most frequent first; ties by id. Counts are
-    summed by task first, and only one for each id reaches the driver."""
+    """All ids that occur, most frequent first; ties by id. Each task has counted
+    its own, and only one sum for each id reaches the driver."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1, np.int64)
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids in batch.column(0):
-                own = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
-                if len(own) > len(counts):
-                    counts = np.pad(counts, (0, len(own) - len(counts)))
-                counts[: len(own)] += own
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
-
-    rows = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+            for counts in batch.column(0):
+                counts = np.frombuffer(counts.as_buffer(), np.int64)
+                seen = np.flatnonzero(counts)
+                yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
+
+    rows = tokens.where("counts IS NOT NULL").select("counts").mapInArrow(spread, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
     return np.array([r.id for r in sorted(rows, key=lambda r: (-r.n, r.id))], "<u4")
 
 
+def _in_order(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` sorted by doc_id over all partitions, rows without one first. The
+    bounds of the partitions come from ``ids`` alone, so ``rows``, which are
+    costly to make, are made once."""
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = ids.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)], 20 * parts)).first()[0] if parts > 1 else None
+    part = F.lit(0)
+    if bounds:
+        bounds = F.array(*(F.lit(b).cast("long") for b in sorted(set(bounds))))
+        part = F.size(F.filter(bounds, lambda b: b < F.coalesce("doc_id", F.lit(_NO_ID))))
+    return rows.repartitionById(parts, part.cast("int")).sortWithinPartitions("doc_id")
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Tokenizes whole documents, ends each with ``end_id``, and writes them
     into files in ascending id order, rows without an id first.
@@ -103,6 +119,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     _tokenize(docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string")), tokenizer, end_id).write.option("compression", "zstd").parquet(f"{folder}/ids")
     tokens = docs.sparkSession.read.parquet(f"{folder}/ids")
     by_rank = frequency_ranks(tokens)
+    tokens = tokens.where("ids IS NOT NULL").select("doc_id", "ids")
     ranks = np.zeros(int(by_rank.max(initial=0)) + 1, "<u4")
     ranks[by_rank] = np.arange(len(by_rank))
 
@@ -128,8 +145,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         yield pa.RecordBatch.from_pydict({"path": [path], "part": [part], "n_tokens": [total]})
 
     short = tokens.mapInArrow(shorten, "doc_id long, n_tokens long, code binary")
-    ordered = short.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(write, "path string, part long, n_tokens long").write.parquet(f"{folder}/written")
+    _in_order(short, docs.select(F.col(doc_id).cast("long").alias("doc_id"))).mapInArrow(write, "path string, part long, n_tokens long").write.parquet(f"{folder}/written")
     return docs.sparkSession.read.parquet(f"{folder}/written")
 
 

@@ -12,8 +12,8 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer
 
 _SPACE = r"\t-\r \x85\xa0  -     　"
@@ -47,7 +47,7 @@ class Encoder:
         known = self.known
         new = list(set().union(*pieces).difference(known))
         encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update((piece, np.array(e.ids, "<u4").tobytes()) for piece, e in zip(new, encoded))
+        known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(new, encoded))
         out = [b"".join([known[piece] for piece in text]) for text in pieces]
         for piece in new:
             if len(piece) > LONGEST_REMEMBERED:
