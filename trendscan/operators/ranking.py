@@ -3,8 +3,9 @@
 * ``top_k`` / ``top_k_flag``: Spark plans ``orderBy().limit(k)`` as a
   per-partition top-k followed by a merge of at most ``k`` rows per
   partition, so only ``k``-bounded data meets in one place.
-* ``top_k_per_group``: a rank filter that Spark turns into a map-side
-  ``WindowGroupLimit`` before the shuffle.
+* ``first_per_group``, ``top_k_per_group``: a rank filter that Spark turns into
+  a map-side ``WindowGroupLimit`` before the shuffle; a large ``k`` is taken
+  from parts of each group first.
 * ``value_rank``: the exact "1 + number of strictly smaller values" rank.
   Values are split into quantile ranges; each range is ranked in its own
   task and shifted by the exact count of all lower ranges.
@@ -20,10 +21,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendscan.functions.numeric import nan_to_null
+from trendscan.session import materialize
 
 # Above this many rows a side is never forced into a broadcast (top-k
 # winners are a few small columns, so this is tens of megabytes at most).
 BROADCAST_ROW_LIMIT = 1_000_000
+# Spark limits a rank filter before the shuffle up to this many rows a group
+# (its default); beyond, one window task sorts so many rows at most.
+MAP_SIDE_LIMIT = 1000
+ROWS_PER_PART = 1_000_000
 
 
 def rankable(value: str) -> Column:
@@ -52,10 +58,27 @@ def top_k_flag(df: DataFrame, k: int, value: str, key: str = "code", flag: str =
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).select(*df.columns, flag)
 
 
+def first_per_group(df: DataFrame, k: int, groups: list[str], order: list[Column], rank: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group by ``order``, numbered from 1.
+
+    Up to ``MAP_SIDE_LIMIT``, Spark drops later rows before its shuffle. Beyond
+    it, a group is dealt over parts of about ``ROWS_PER_PART`` rows by a hash of
+    the rows, only the first ``k`` of each part go on, and this repeats until
+    a group is that small. So no task sorts a whole large group."""
+    ranked = lambda rows, keys: rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col(rank) <= k)
+    while k > MAP_SIDE_LIMIT:
+        largest = df.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+        parts = largest // max(ROWS_PER_PART, 2 * k)
+        if parts < 2:
+            break
+        dealt = df.withColumn("_part", F.pmod(F.xxhash64(*df.columns), F.lit(parts)))
+        df = materialize(ranked(dealt, [*groups, "_part"]).drop("_part", rank))
+    return ranked(df, groups)
+
+
 def top_k_per_group(df: DataFrame, k: int, group: str, value: str, tie: str = "code", rank: str = "rank") -> DataFrame:
     """Rows ranked ``k`` or better within each ``group``."""
-    w = Window.partitionBy(group).orderBy(*ranking_order(value, tie))
-    return df.where(rankable(value)).withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
+    return first_per_group(df.where(rankable(value)), k, [group], ranking_order(value, tie), rank)
 
 
 def _range_bounds(df: DataFrame, value: str, buckets: int, rel_error: float) -> list[float]:
