@@ -18,6 +18,8 @@ LOADS = {
     "factor_history_increment",
     "factor_history_store",
     "load_report",
+    "purge_replaced",
+    "suspect_bars",
     "streaming_ingest",
     "streaming_refresh_and_screen",
 }

@@ -100,3 +100,16 @@ def test_exact_rank_within_groups(spark):
     assert (valid["rank"] == want).all()
     assert (valid["n"] == valid.groupby("g")["v"].transform("count")).all()
     assert got[got["v"].isna()]["rank"].isna().all()
+
+
+def test_first_rows_of_large_groups_come_from_parts(spark, monkeypatch):
+    from trendscan.operators import ranking
+
+    rows = spark.range(30_000).select((F.col("id") % 3).alias("g"), (F.col("id") * 7919 % 10_007).alias("v"), "id")
+    order = [F.desc("v"), F.asc("id")]
+    want = ranking.first_per_group(rows, 2_000, ["g"], order).select("g", "rank", "id")
+    monkeypatch.setattr(ranking, "ROWS_PER_PART", 100)
+    made = []
+    monkeypatch.setattr(ranking, "materialize", lambda df: made.append(df.count()) or df)
+    got = ranking.first_per_group(rows, 2_000, ["g"], order).select("g", "rank", "id")
+    assert made and got.count() == 6_000 and got.exceptAll(want).count() == 0

@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from trendscan.functions.dates import to_date
 from trendscan.operators.latest import latest_date
-from trendscan.plans import analytics, factor_store, factors, ingest, screens
+from trendscan.plans import analytics, as_known, factor_store, factors, ingest, screens
 from trendscan.plans.calendar import pending_dates as _pending_dates
 from trendscan.plans.calendar import trading_calendar as _trading_calendar
 from trendscan.plans.factors import DEFAULT_SPEC, FactorSpec
@@ -123,6 +123,12 @@ def trend_screen_commented(spark, tables_dir, min_rating: int = 70) -> DataFrame
     return screens.trend_screen_commented(*_tables(spark, tables_dir), min_rating)
 
 
+def screen_as_known(spark, tables_dir) -> DataFrame:
+    """Compare each landed day's trend screen as it stood that night with the
+    same screen after all later corrections."""
+    return as_known.screen_as_known(*_tables(spark, tables_dir), _landing_of(spark, tables_dir))
+
+
 def top_strength(spark, tables_dir, k: int = 99) -> DataFrame:
     return screens.top_strength(*_tables(spark, tables_dir), k)
 
@@ -266,8 +272,9 @@ def pending_dates(spark, tables_dir, end=None) -> DataFrame:
 
 
 def missing_responses(spark, tables_dir, end=None) -> DataFrame:
-    """``(dt, dataset)``: pending trading days (as ``pending_dates``) for
-    which no valid stock or benchmark response has landed."""
+    """``(dt, dataset, request_key)``: pending trading days (as ``pending_dates``)
+    for which no valid stock or benchmark response has landed, and the date as
+    a request to the feed names it."""
     landing = _landing_of(spark, tables_dir)
     return ingest.missing_responses(pending_dates(spark, tables_dir, end), landing)
 
@@ -376,6 +383,25 @@ def factor_corrections(spark, tables_dir, since="2025-12-01 00:00:00") -> DataFr
     return factor_store.correct_factors(store, first)
 
 
+def purge_replaced(spark, tables_dir, since="2025-07-01 00:00:00") -> DataFrame:
+    """Load all requested dates twice, first with the prices fetched before
+    ``since`` only, then delete the data that the second load replaced. Both
+    tables, read back after the deletion."""
+    landing = _landing_of(spark, tables_dir)
+    store = open_store(spark, tables_dir)
+    early = (F.col("dataset") == "holiday") | (F.col("fetched_at") < F.lit(since).cast("timestamp_ntz"))
+    for part in (landing.where(early), landing):
+        ingest.load_dates(store, part, landing.select("dt").distinct())
+    for table in ("stock_bars", "index_bars"):
+        store.purge(table)
+    return store.tables()
+
+
+def suspect_bars(spark, tables_dir, store_root: str | None = None) -> DataFrame:
+    """Merge all landed bars, then list those that contradict themselves or jump."""
+    return analytics.suspect_bars(upsert_bars(spark, tables_dir, store_root))
+
+
 def load_report(spark, tables_dir, dates=None, store_root: str | None = None) -> DataFrame:
     """Load ``dates`` (by default all that price responses request) and report
     what the load did to each date of both tables; the report is stored too."""
@@ -482,6 +508,6 @@ def custom_factor(spark, tables_dir, k: int = 20) -> DataFrame:
     their 50-row average that are among the ``k`` most traded."""
     stock, index = _tables(spark, tables_dir)
     snap = factors.snapshot_aggregates(stock, index).select(*DEFAULT_SPEC.columns)
-    snap = factors.with_custom_factors(snap, stock, liquidity_factor())
+    snap = factors.with_custom_factors(snap, stock, liquidity_factor(), look_back=20)
     screen = screens.Screen({"above_sma50": screens.Compare("close", ">", "sma50"), "liquid": screens.TopK("value_sma20", k)})
     return screens.apply_screen(snap, screen).select("dt", "code", "close", "sma50", "value_sma20")

@@ -70,11 +70,6 @@ def shift(value: str, rows: int, symbol: str = "code") -> Column:
     return F.lag(value, rows).over(symbol_window(symbol))
 
 
-def diff(value: str, symbol: str = "code") -> Column:
-    """Change from the symbol's previous row."""
-    return F.col(value) - shift(value, 1, symbol)
-
-
 def one_row_return(value: str = "close", symbol: str = "code") -> Column:
     """``value / previous value - 1`` with IEEE division; 0 on the first row."""
     prev = shift(value, 1, symbol)

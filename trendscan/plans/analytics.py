@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trendscan.functions.rules import DEFAULT_RULES, TrendRules
 from trendscan.operators.calendar import date_ordinals
 from trendscan.operators.latest import latest_date, latest_rows
-from trendscan.operators.windows import lead_ratio, rolling_max, rolling_min, with_day
+from trendscan.operators.windows import lead_ratio, rolling_max, rolling_min, shift, with_day
 from trendscan.plans.factors import DEFAULT_SPEC, FactorSpec
 from trendscan.plans.screens import RULE_NAMES, history_rule_flags
 from trendscan.sources.schemas import BAR_COLUMNS, BENCHMARK_CODE
@@ -170,3 +170,25 @@ def screen_persistence(stock_bars: DataFrame, index_bars: DataFrame, rules: Tren
     last_o = dates.agg(F.max("o")).first()[0] or 0
     passes = history_rule_flags(stock_bars, index_bars, rules, spec).where("passed").select("dt", "code").join(dates, "dt")
     return pass_runs(passes, dates, last_o)
+
+
+#: The exchange's daily price limit, in percent of the previous close.
+PRICE_LIMIT = 30
+
+
+def suspect_bars(stock_bars: DataFrame, limit: int = PRICE_LIMIT) -> DataFrame:
+    """``(dt, code, problem, close, prev_close)`` for bars that can't be right or
+    distort every later average: ``range`` when a traded bar opens or closes
+    outside its own low and high, ``halt`` when the close moves without any
+    trade, ``jump`` when it moves by more than ``limit`` percent from the
+    symbol's row before, as an unadjusted share split does. One row each."""
+    bars = with_day(stock_bars).withColumn("prev_close", shift("close", 1))
+    outside = (F.least("open", "close") < F.col("low")) | (F.greatest("open", "close") > F.col("high"))
+    moved = F.abs(F.col("close") - F.col("prev_close"))
+    problems = {
+        "range": (F.col("volume") > 0) & outside,
+        "halt": (F.col("volume") == 0) & (moved > 0),
+        "jump": 100 * moved > limit * F.col("prev_close"),
+    }
+    found = F.array_compact(F.array(*(F.when(is_so, F.lit(name)) for name, is_so in problems.items())))
+    return bars.select("dt", "code", F.explode(found).alias("problem"), "close", "prev_close")

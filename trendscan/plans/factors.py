@@ -47,6 +47,7 @@ from trendscan.operators.windows import (
     symbol_window,
     with_day,
 )
+from trendscan.session import materialize
 from trendscan.sources.schemas import BENCHMARK_CODE
 from trendscan.sources.tables import benchmark_series
 
@@ -171,6 +172,7 @@ def recent_rows(
     frame_days: int,
     and_later: bool = False,
     kept: list[_dt.date] | None = None,
+    values: tuple[str, ...] = ("close", "high", "low"),
 ) -> DataFrame:
     """The rows a one-date snapshot on ``d`` needs, without shuffling the
     whole history (with ``and_later``, also every row after ``d``, which is
@@ -192,7 +194,7 @@ def recent_rows(
     partial aggregation over two columns; when there are none, older history
     is not read at all.
     """
-    everything = stock_bars.select("dt", "code", "close", "high", "low")
+    everything = stock_bars.select("dt", "code", *values)
     bars = everything.where(F.col("dt") <= F.lit(d))
     if kept is None:
         kept = latest_dates(stock_bars, keep_rows, d)
@@ -389,14 +391,21 @@ def with_custom_factors(
     stock_bars: DataFrame,
     custom: dict[str, Column],
     symbol: str = "code",
+    look_back: int | None = None,
 ) -> DataFrame:
     """Adds user factors to a one-date snapshot. Each factor is a ``Column``
     over the symbol's bars (per-symbol windows ordered by ``day`` are
     available, as in ``row_mean``), evaluated as of every bar; the row on
     the snapshot's date is attached by symbol, so a factor can be used in
-    screens like the built-in ones."""
+    screens like the built-in ones. With ``look_back``, the number of a symbol's
+    latest rows that the factors need, older ones aren't read."""
     if not custom:
         return snapshot
+    if look_back is not None:
+        snapshot = materialize(snapshot)
+        if (latest := latest_date(snapshot)) is not None:
+            values = tuple(c for c in stock_bars.columns if c not in ("dt", "code"))
+            stock_bars = recent_rows(stock_bars, latest, look_back, 1, values=values)
     bars = with_day(stock_bars).withColumns(custom)
     values = bars.join(snapshot.select("dt", symbol), ["dt", symbol], "left_semi").select(symbol, *custom)
     return snapshot.join(values, symbol, "left")

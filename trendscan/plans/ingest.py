@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendscan.functions.dates import to_date
+from trendscan.functions.dates import feed_date_key, to_date
 from trendscan.operators.latest import keep_latest, overlay
 from trendscan.plans.calendar import day_range, pending_dates, trading_days
 from trendscan.sources.landing import decode_index, decode_stock, decoded_responses, explode_bars, invalid_responses, validate_responses
@@ -60,13 +60,14 @@ def bar_revisions(stock_bars: DataFrame, landing: DataFrame) -> DataFrame:
 
 
 def missing_responses(days: DataFrame, landing: DataFrame, datasets: tuple[str, ...] = ("stock", "index")) -> DataFrame:
-    """``(dt, dataset)`` for each day of ``days`` and each price dataset
-    without any valid landed response: what a load of those days would
-    leave unchanged. The days are bounded by the calendar."""
+    """``(dt, dataset, request_key)`` for each day of ``days`` and each price
+    dataset without any valid landed response: what a load of those days would
+    leave unchanged, and the date as a new request to the feed names it. The
+    days are bounded by the calendar."""
     wanted = days.select("dt").distinct().select("dt", F.explode(F.array(*[F.lit(d) for d in datasets])).alias("dataset"))
     in_days = landing.join(F.broadcast(days.select("dt").distinct()), "dt", "left_semi")
     good = validate_responses(in_days.where(F.col("dataset").isin(*datasets))).where("valid").select("dt", "dataset")
-    return wanted.join(good.distinct(), ["dt", "dataset"], "left_anti")
+    return wanted.join(good.distinct(), ["dt", "dataset"], "left_anti").withColumn("request_key", feed_date_key("dt"))
 
 
 def fetch_health(landing: DataFrame) -> DataFrame:

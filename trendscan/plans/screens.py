@@ -221,15 +221,19 @@ def screen_custom(stock_bars, index_bars, screen: Screen = TREND_RULES, spec: Fa
 
 def history_rule_flags(stock_bars, index_bars, rules: TrendRules = DEFAULT_RULES, spec: FactorSpec = DEFAULT_SPEC, extra=None) -> DataFrame:
     """r1-r8 and ``passed`` for every stored bar, each date evaluated on the
-    rows up to it. The top-k rule ranks the symbols with a bar on that date:
-    a per-date rank filter that Spark limits map-side before its shuffle."""
-    hist = factor_history(stock_bars, index_bars, spec, extra)
+    rows up to it."""
+    return flag_history(factor_history(stock_bars, index_bars, spec, extra), stock_bars.select("dt").distinct().count(), rules, spec)
+
+
+def flag_history(hist: DataFrame, n_dates: int, rules: TrendRules = DEFAULT_RULES, spec: FactorSpec = DEFAULT_SPEC) -> DataFrame:
+    """Adds r1-r8 and ``passed`` to factor rows of ``n_dates`` dates. The top-k
+    rule ranks the symbols with a row on that date: a per-date rank filter
+    that Spark limits map-side before its shuffle."""
     flagged = hist.withColumns(trend_rule_columns(rules, spec.high_name, spec.low_name))
     winners = top_k_per_group(hist.select("dt", "code", "rs"), rules.top_k, "dt", "rs").select(
         "dt", "code", F.lit(True).alias("r8")
     )
     # at most k winners per stored date: bounded by k and the calendar
-    n_dates = stock_bars.select("dt").distinct().count()
     if rules.top_k * n_dates <= BROADCAST_ROW_LIMIT:
         winners = F.broadcast(winners)
     flagged = flagged.join(winners, ["dt", "code"], "left").withColumn("r8", F.coalesce(F.col("r8"), F.lit(False)))

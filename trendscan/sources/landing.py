@@ -208,10 +208,15 @@ def decode_index(
     return out.dropDuplicates(["fetch_id", "pos"]) if dedupe else out
 
 
-def decode_holidays(landing: DataFrame) -> DataFrame:
-    """``(holiday)``: the union of the dates listed by all valid holiday
-    responses, weekend dates included as listed."""
+def listed_holidays(landing: DataFrame) -> DataFrame:
+    """``(holiday, since)``: every date that a valid holiday response lists,
+    weekend dates included, and the day on which the first one arrived."""
     parsed = parse_responses(landing.where(F.col("dataset") == "holiday"))
-    listed = parsed.select(F.explode_outer(F.when(F.col("valid"), _records("holiday"))).alias("_r"))
-    days = listed.where(F.col("_r").isNotNull()).select(parse_ymd(F.col(f"_r.{HOLIDAY_DATE_FIELD}")).alias("holiday"))
-    return days.distinct()
+    listed = parsed.select(F.to_date("fetched_at").alias("since"), F.explode_outer(F.when(F.col("valid"), _records("holiday"))).alias("_r"))
+    days = listed.where(F.col("_r").isNotNull()).select(parse_ymd(F.col(f"_r.{HOLIDAY_DATE_FIELD}")).alias("holiday"), "since")
+    return days.groupBy("holiday").agg(F.min("since").alias("since"))
+
+
+def decode_holidays(landing: DataFrame) -> DataFrame:
+    """``(holiday)``: the union of the dates listed by all valid holiday responses."""
+    return listed_holidays(landing).select("holiday")
