@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from trendscan.functions.dates import to_date
 from trendscan.operators.latest import latest_date
-from trendscan.plans import analytics, as_known, factor_store, factors, ingest, screens
+from trendscan.plans import analytics, as_known, factor_store, factors, ingest, patterns, screens
 from trendscan.plans.calendar import pending_dates as _pending_dates
 from trendscan.plans.calendar import trading_calendar as _trading_calendar
 from trendscan.plans.factors import DEFAULT_SPEC, FactorSpec
@@ -228,6 +228,18 @@ def screen_backtest(spark, tables_dir, horizon: int = 20) -> DataFrame:
     return analytics.screen_backtest(*_tables(spark, tables_dir), horizon)
 
 
+def screen_portfolio(spark, tables_dir) -> DataFrame:
+    return analytics.screen_portfolio(*_tables(spark, tables_dir))
+
+
+def price_bases(spark, tables_dir) -> DataFrame:
+    return patterns.price_bases(_tables(spark, tables_dir)[0])
+
+
+def co_moving_symbols(spark, tables_dir, peers: int = 10) -> DataFrame:
+    return patterns.co_moving_symbols(_tables(spark, tables_dir)[0], peers)
+
+
 # ------------------------------------------------------------------ landed responses
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendscan.functions.numeric import ieee_divide
 from trendscan.functions.rules import DEFAULT_RULES, TrendRules
 from trendscan.operators.calendar import date_ordinals
 from trendscan.operators.latest import latest_date, latest_rows
-from trendscan.operators.windows import lead_ratio, rolling_max, rolling_min, shift, with_day
+from trendscan.operators.windows import DAY, lead_ratio, rolling_max, rolling_min, shift, symbol_window, with_day
 from trendscan.plans.factors import DEFAULT_SPEC, FactorSpec
 from trendscan.plans.screens import RULE_NAMES, history_rule_flags
+from trendscan.session import materialize
 from trendscan.sources.schemas import BAR_COLUMNS, BENCHMARK_CODE
 from trendscan.sources.tables import benchmark_series
 
@@ -192,3 +194,38 @@ def suspect_bars(stock_bars: DataFrame, limit: int = PRICE_LIMIT) -> DataFrame:
     }
     found = F.array_compact(F.array(*(F.when(is_so, F.lit(name)) for name, is_so in problems.items())))
     return bars.select("dt", "code", F.explode(found).alias("problem"), "close", "prev_close")
+
+
+def screen_portfolio(stock_bars: DataFrame, index_bars: DataFrame, rules: TrendRules = DEFAULT_RULES, spec: FactorSpec = DEFAULT_SPEC) -> DataFrame:
+    """A portfolio that moves, at each stored date's close, into equal parts of
+    that date's trend screen, without costs: per date the symbols held into it,
+    those bought and sold at its close, the day's mean return (0 with none held,
+    and for a symbol without a bar that day), and the growth of the portfolio and
+    of the benchmark since the first date. Only one row for each date is in the
+    final windows."""
+    dates = materialize(date_ordinals(stock_bars))
+    following = symbol_window()
+    extra = {"_next": F.lead("close").over(following), "_next_day": F.lead(DAY).over(following)}
+    passes = history_rule_flags(stock_bars, index_bars, rules, spec, extra=extra).where("passed")
+    passes = passes.join(F.broadcast(dates), "dt").join(F.broadcast(dates.select((F.col("o") - 1).alias("o"), F.unix_date("dt").alias("_expected"))), "o", "left")
+    again = F.lead("o").over(Window.partitionBy("code").orderBy("o")) == F.col("o") + 1
+    gain = F.when(F.col("_next_day") == F.col("_expected"), ieee_divide(F.col("_next"), F.col("close")) - 1).otherwise(0.0)
+    listed = passes.select("o", gain.alias("gain"), again.alias("again")).groupBy("o").agg(F.count("*").alias("listed"), F.avg("gain").alias("ret"), F.count_if("again").alias("stay"))
+    listed = materialize(listed)
+    held = listed.select((F.col("o") + 1).alias("o"), F.col("listed").alias("held"), "ret", "stay")
+    days = dates.join(held, "o", "left").join(listed.select("o", "listed"), "o", "left").fillna(0)
+
+    benchmark = benchmark_series(index_bars, spec.benchmark).select("dt", F.col("close").alias("index_close"))
+    through = Window.orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)  # bounded by the calendar
+    days = days.join(benchmark, "dt", "full").withColumn("index_close", F.last("index_close", ignorenulls=True).over(through)).where("o IS NOT NULL")
+    days = days.withColumn("equity", F.product(1 + F.col("ret")).over(through))
+    return days.select(
+        "dt",
+        "held",
+        (F.col("listed") - F.col("stay")).alias("bought"),
+        (F.col("held") - F.col("stay")).alias("sold"),
+        "ret",
+        "equity",
+        (F.col("equity") / F.max("equity").over(through) - 1).alias("drawdown"),
+        ieee_divide(F.col("index_close"), F.first("index_close").over(through)).alias("index_equity"),
+    )
