@@ -28,7 +28,7 @@ def copied(texts, wide, count):
     return {t: s for t, s in source.items() if len(set().union(*(texts[c] for c in copies if source[c] == s))) > 1}
 
 
-def plain(rows, min_sites=5, min_words=3):
+def plain(rows, min_sites=5, min_words=1):
     """The same rule by comparing every line with every other one."""
     sites, origins, texts, count = defaultdict(set), defaultdict(set), defaultdict(set), Counter()
     for _, text, site in rows:
@@ -58,7 +58,7 @@ def test_lines_on_many_sites_go_and_copied_texts_stay(spark):
     assert cleaned.columns == [*docs.columns, "removed"]
     found = cleaned.collect()
     assert len(found) == len(rows) and {(r.doc_id, r.text) for r in found} == plain(rows)
-    assert {r.removed for r in found if r.doc_id is not None and r.doc_id < 30} == {1} and {r.removed for r in found if 100 <= (r.doc_id or 0) < 300} == {0}
+    assert {r.removed for r in found if r.doc_id is not None and r.doc_id < 30} == {2} and {r.removed for r in found if 100 <= (r.doc_id or 0) < 300} == {0}
     assert without_widespread_lines(docs.limit(0)).count() == 0
 
 
@@ -77,8 +77,12 @@ def test_long_lines_of_few_words_go(spark):
     gone = ["版权所有，未经许可不得转载", "สงวนลิขสิทธิ์ทั้งหมด", "https://example.com/terms-of-use"]
     stay = ["Read more", "更多", "\t" * 30]
     rows = [(i, "\n".join([f"{OWN.format(n, i)} and goes on for a while" for n in range(5)] + gone + stay), f"site{i}") for i in range(8)]
-    found = {r.doc_id: r.text for r in without_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in without_widespread_lines(docs, min_words=3).collect()}
     assert found == {i: "\n".join(x for x in t.split("\n") if x not in gone) for i, t, _ in rows}
+    # by default short menu lines go too, and only the blank line stays
+    found = {r.doc_id: r.text for r in without_widespread_lines(docs).collect()}
+    assert found == {i: "\n".join(x for x in t.split("\n") if x not in gone + stay[:2]) for i, t, _ in rows}
 
 
 def test_documents_table_equals_comparing_lines(spark, data_dir):

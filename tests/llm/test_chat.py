@@ -3,7 +3,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from trendscan.llm.chat import END, START, conversation_digests, escape, format_conversations, unescape
+from tokenizers import Tokenizer
+
+from trendscan.llm.chat import BUDGET_TOKENS, END, MESSAGE, START, conversation_digests, escape, format_conversations, unescape
+from trendscan.llm.tables import tokenizer_file
 
 
 def test_escaping_is_reversible_and_leaves_no_control_string(spark):
@@ -41,6 +44,17 @@ def test_every_turn_comes_back_once(spark):
     assert conversation_digests(turns.limit(0)).count() == 0
 
 
+def test_texts_without_latin_letters_stay_within_the_budget(spark):
+    # made-up turns
+    said = {1: "今天天气很好我们去公园散步吧然后一起吃晚饭", 2: "오늘은 날씨가 좋아서 공원에 갑니다", 3: "🙂🎉 ok ", 4: "Сегодня хорошая погода. "}
+    rows = [(c, n, ("user", "assistant")[n % 2], text * (n % 7 + 1)) for c, text in said.items() for n in range(80)]
+    texts = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    tokens = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    plain = [t.formatted.replace(START, "").replace(MESSAGE, " ").replace(END, "\n") for t in texts]  # each mark is one token of a chat vocabulary
+    sizes = [len(tokens.encode(text, add_special_tokens=False).ids) for text in plain]
+    assert max(sizes) <= BUDGET_TOKENS and len(texts) > 8
+
+
 def test_conversations_table(spark, data_dir):
     turns = spark.read.parquet(os.path.join(data_dir, "odd", "conversations.parquet"))
     rows = [tuple(r) for r in turns.select("conv_id", "turn", "role", "text").collect()]

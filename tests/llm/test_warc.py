@@ -1,3 +1,5 @@
+import base64
+import gzip
 import hashlib
 import io
 import os
@@ -44,6 +46,34 @@ def test_salvage_recovers_all_records_around_damage():
     assert [found[0].start, *(r.end for r in found)] == [0, *(r.start for r in found[1:]), len(data)]
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    """Made-up records in the forms that other writers use."""
+
+    def plain(block, *fields):
+        return b"\r\n".join([b"WARC/1.0", *fields, b"Content-Length: %d" % len(block), b"", block, b"", b""])
+
+    block = b"HTTP/1.1 200 OK\r\n\r\nhello"
+    base32 = base64.b32encode(hashlib.sha1(block).digest())
+    foreign = b"<urn:uuid:6b1f7c3e-90ab-4cde-8f01-23456789abcd>"
+    records = [
+        plain(block, b"warc-type:response", b"warc-record-id: " + foreign, b"warc-block-digest: sha1:" + base32),
+        plain(b"key: value", b"WARC-Type: warcinfo", b"WARC-Block-Digest: md5:abc"),
+        plain(b"no type"),
+        plain(b"http header", b"WARC-Type: revisit", b"WARC-Payload-Digest: SHA1:" + base32),
+        plain(block, b"WARC-Type: response", b"X-Long: " + b"x" * 100_000),
+        plain(block, b"WARC-Type: response", b"X-Longer: " + b"x" * 600_000),
+    ]
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    (tmp_path / "one-member.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    for name in ("plain.warc", "one-member.warc.gz"):
+        found = read_archives(spark.createDataFrame([(str(tmp_path / name),)], "path string")).orderBy("start").collect()
+        assert sorted((r.record_type or "", r.payload or b"", r.damage) for r in found) == sorted(
+            [("response", b"hello", None)] * 3 + [("warcinfo", b"key: value", None), ("", b"no type", None), ("revisit", b"", None)]
+        )
+        assert {r.record_id for r in found} == {None, foreign.decode()} and {r.page_id for r in found} == {None}
+        assert [r.payload_digest for r in found if r.record_type == "revisit"] == [hashlib.sha1(block).hexdigest()]
+
+
 def test_pages_table(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     pages = {r.page_id: (r.html or "").encode() for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}

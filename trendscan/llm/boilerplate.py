@@ -16,8 +16,8 @@ from trendscan.llm.tables import read_table, row_key
 from trendscan.session import materialize
 
 MIN_SITES = 5
-#: Shorter lines recur by chance and are left alone, unless they have so many characters.
-MIN_WORDS, MIN_CHARACTERS = 3, 20
+#: With a higher ``min_words``, shorter lines are left alone, unless they have so many characters.
+MIN_WORDS, MIN_CHARACTERS = 1, 20
 #: Scripts without spaces between words; two characters count as a word.
 _UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 #: Only a text with more than this share of widespread lines can be a copy of another one.

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 BUDGET_TOKENS = 2048
 HISTORY_TOKENS = 512
-#: Text is taken to have this many characters a token, and each turn's marks this many tokens.
+#: Text is taken to have this many characters a token, and one more token for each byte that
+#: UTF-8 needs beyond the first of a character; each turn's marks take this many tokens.
 CHARACTERS_A_TOKEN = 3
 MARK_TOKENS = 4
 START, MESSAGE, END = "<|start|>", "<|message|>", "<|end|>"
@@ -47,7 +48,7 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET_TOKENS, history:
     conv_id form one conversation; no rows give none."""
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     clean = turns.select("conv_id", "turn", *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")))
-    sized = clean.withColumn("size", F.ceil(F.length("text") / CHARACTERS_A_TOKEN) + MARK_TOKENS).withColumn("number", F.row_number().over(order))
+    sized = clean.withColumn("size", F.ceil(F.length("text") / CHARACTERS_A_TOKEN) + F.octet_length("text") - F.length("text") + MARK_TOKENS).withColumn("number", F.row_number().over(order))
     system = F.when(F.first("role").over(order) == "system", F.first("size").over(order)).otherwise(0)
     sized = sized.withColumn("before", F.sum("size").over(order) - F.col("size")).withColumn("half", F.greatest(F.lit(1), F.floor((budget - history - system) / 2)))
     # turns that start in the same half-budget fill one span; a longer turn stands alone

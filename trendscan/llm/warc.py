@@ -7,6 +7,9 @@ starts, goes on from there, and reports the bytes it had to skip.
 
 from __future__ import annotations
 
+import base64
+import binascii
+import contextlib
 import hashlib
 import re
 import uuid
@@ -30,11 +33,13 @@ MIN_SHARED_BYTES = 1000
 _MEMBER, _VERSION = b"\x1f\x8b\x08", b"WARC/1."
 _START = re.compile(re.escape(_MEMBER) + b"|" + re.escape(_VERSION))
 _CHUNK = 1 << 18
-_LONGEST_HEADER = 1 << 16
 _NO_ID = 1 << 127
+#: Header fields that the reader looks up. Names are the same in any case.
+_FIELDS = ["WARC-Type", "WARC-Record-ID", "WARC-Refers-To", "WARC-Target-URI", "WARC-Payload-Digest", "WARC-Block-Digest", "Content-Length"]
+_BY_LOWER = {name.lower(): name for name in _FIELDS}
 
 RECORDS = (
-    "path string, start long, end long, damage string, record_type string, page_id long, refers_to long, url string,"
+    "path string, start long, end long, damage string, record_type string, record_id string, page_id long, refers_to long, url string,"
     " payload_bytes long, payload_digest string, payload binary"
 )
 
@@ -61,11 +66,25 @@ def _record_id(page_id: int | None) -> str:
 
 
 def _page_id(record_id: str | None) -> int | None:
-    if record_id is None or (number := uuid.UUID(record_id[10:-1]).int) == _NO_ID:
+    """The page id that :func:`record` put into a record id; other writers' ids have none."""
+    found = re.fullmatch(r"<urn:uuid:0{8}-0{4}-0{4}-([0-9a-f]{4})-([0-9a-f]{12})>", record_id or "")
+    if not found:
         return None
+    number = int(found[1] + found[2], 16)
     return number - 2**64 if number >> 63 else number
 
 
+def _digest(value: str) -> str | None:
+    """A SHA-1 digest in hexadecimal, written so or in base32; None for others."""
+    kind, _, digest = value.strip().partition(":")
+    if kind.lower() != "sha1":
+        return None
+    if len(digest) == 32:
+        with contextlib.suppress(binascii.Error):
+            return base64.b32decode(digest.upper()).hex()
+    return digest.lower()
+
+
 def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One record as a gzip member. A revisit (``refers_to`` isn't null) keeps
     the page's HTTP header and digest, but not its payload."""
@@ -110,32 +129,41 @@ def _parse(head: bytes) -> tuple[dict[str, str], int, int]:
     if not head.startswith(_VERSION):
         raise Damage("there is no version line")
     end = head.find(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head[: max(end, 0)].decode("utf-8", "replace").split("\r\n")[1:] if ": " in line)
+    lines = (line.partition(":") for line in head[: max(end, 0)].decode("utf-8", "replace").split("\r\n")[1:])
+    fields = {_BY_LOWER.get(name.strip().lower(), name.strip()): value.strip() for name, _, value in lines}
     if end < 0 or not fields.get("Content-Length", "").isdecimal():
         raise Damage("the header has no end or no length")
     return fields, end + 4, int(fields["Content-Length"])
 
 
-def _read(file: BinaryIO, start: int) -> Record:
-    file.seek(start)
-    head = file.read(_LONGEST_HEADER)
-    if head.startswith(_MEMBER):
-        content, end = _member(file, start)
-        fields, begin, length = _parse(content)
-        rest = content[begin:]
-        if len(rest) != length + 4:
-            raise Damage("the member holds more or less than its record")
-    else:
-        fields, begin, length = _parse(head)
-        file.seek(start + begin)
-        rest, end = file.read(length + 4), start + begin + length + 4
+def _checked(fields: dict[str, str], rest: bytes, length: int) -> bytes:
+    """The block of a record, given all that follows its header."""
     block = rest[:length]
-    if rest[length:] != b"\r\n\r\n":
+    if rest[length : length + 4] != b"\r\n\r\n":
         raise Damage("the record is cut off or has another length")
-    digest = fields.get("WARC-Block-Digest", "")
-    if digest.startswith("sha1:") and digest[5:] != hashlib.sha1(block).hexdigest():
+    digest = _digest(fields.get("WARC-Block-Digest", ""))
+    if digest is not None and digest != hashlib.sha1(block).hexdigest():
         raise Damage("the block has another digest")
-    return Record(start, end, fields, block)
+    return block
+
+
+def _read(file: BinaryIO, start: int) -> list[Record]:
+    """The record at ``start``, or all records of the gzip member there."""
+    file.seek(start)
+    head = file.read(_CHUNK)
+    if not head.startswith(_MEMBER):
+        while head.startswith(_VERSION) and b"\r\n\r\n" not in head and (more := file.read(len(head))):
+            head += more
+        fields, begin, length = _parse(head)
+        file.seek(start + begin)
+        return [Record(start, start + begin + length + 4, fields, _checked(fields, file.read(length + 4), length))]
+    content, end = _member(file, start)
+    found, at = [], 0
+    while at < len(content) or not found:
+        fields, begin, length = _parse(content[at:] if at else content)
+        found.append(Record(start, end, fields, _checked(fields, content[at + begin : at + begin + length + 4], length)))
+        at += begin + length + 4
+    return found
 
 
 def _next_start(file: BinaryIO, at: int, size: int) -> int:
@@ -151,7 +179,8 @@ def _next_start(file: BinaryIO, at: int, size: int) -> int:
 
 def salvage(file: BinaryIO, size: int) -> Iterator[Record | Gap]:
     """Every sound record of an archive in order, and each stretch of bytes
-    between them that holds none, with the first reason. Memory holds one record."""
+    between them that holds none, with the first reason. Memory holds one record,
+    or one gzip member; its records share its start and end."""
     at, gap = 0, None
     while at < size:
         try:
@@ -164,8 +193,8 @@ def salvage(file: BinaryIO, size: int) -> Iterator[Record | Gap]:
         if gap:
             yield gap
             gap = None
-        yield found
-        at = found.end
+        yield from found
+        at = found[0].end
     if gap:
         yield gap
 
@@ -205,30 +234,33 @@ def read_archives(paths: DataFrame) -> DataFrame:
     """Every record of the archives (:data:`RECORDS`), one task for each archive.
 
     Skipped bytes are rows too, with the reason in ``damage`` and only
-    ``path``, ``start`` and ``end`` beside it. Of a revisit, size and digest are
+    ``path``, ``start`` and ``end`` beside it. ``page_id`` and ``refers_to`` are
+    null for archives of other writers, whose ids are in ``record_id``; a field
+    that a record lacks is null. Of a revisit, size and digest are
     those of the full payload, which it doesn't hold."""
 
     def row(path: str, found: Record | Gap) -> dict:
         if isinstance(found, Gap):
             return {"path": path, "start": found.start, "end": found.end, "damage": found.reason}
         fields = found.headers
-        http, _, payload = found.block.partition(b"\r\n\r\n")
-        whole = fields["WARC-Type"] != "revisit"
+        http, _, payload = found.block.partition(b"\r\n\r\n") if found.block.startswith(b"HTTP/") else (b"", b"", found.block)
+        whole = fields.get("WARC-Type") != "revisit"
         length = re.search(rb"(?i)^content-length: *(\d+)", http, re.M)
         return {
             "path": path,
             "start": found.start,
             "end": found.end,
-            "record_type": fields["WARC-Type"],
-            "page_id": _page_id(fields["WARC-Record-ID"]),
+            "record_type": fields.get("WARC-Type"),
+            "record_id": fields.get("WARC-Record-ID"),
+            "page_id": _page_id(fields.get("WARC-Record-ID")),
             "refers_to": _page_id(fields.get("WARC-Refers-To")),
             "url": fields.get("WARC-Target-URI"),
             "payload_bytes": len(payload) if whole else int(length[1]) if length else None,
-            "payload_digest": hashlib.sha1(payload).hexdigest() if whole else fields.get("WARC-Payload-Digest", "").removeprefix("sha1:"),
+            "payload_digest": hashlib.sha1(payload).hexdigest() if whole else _digest(fields.get("WARC-Payload-Digest", "")),
             "payload": payload if whole else None,
         }
 
-    names = [("path", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("damage", pa.string()), ("record_type", pa.string()), ("page_id", pa.int64())]
+    names = [("path", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("damage", pa.string()), ("record_type", pa.string()), ("record_id", pa.string()), ("page_id", pa.int64())]
     names += [("refers_to", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())]
     schema = pa.schema(names)
 
