@@ -48,7 +48,7 @@ class Encoder:
         new = list(set().union(*pieces).difference(known))
         encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(new, encoded))
-        out = [b"".join([known[piece] for piece in text]) for text in pieces]
+        out = [b"".join(map(known.__getitem__, text)) for text in pieces]
         for piece in new:
             if len(piece) > LONGEST_REMEMBERED:
                 del known[piece]
