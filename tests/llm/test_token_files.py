@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from trendscan.llm import token_files
 from trendscan.llm.token_files import decode, encode, read_token_files, token_file_contents, write_token_files
 
 
@@ -40,3 +41,12 @@ def test_documents_table(spark, data_dir):
     rows = [tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     assert sorted(map(tuple, token_file_contents(spark, folder).collect())) == list(expected(rows, tokenizer))
+
+
+def test_documents_encoded_together_decode_alone():
+    made = np.random.default_rng(0)
+    counts = made.integers(0, 9, 300)
+    ranks = (2.0 ** made.uniform(0, 32, counts.sum())).astype("<u4")
+    for count, code, end in zip(counts, token_files.encode_documents(ranks, counts), np.cumsum(counts)):
+        controls = -(-count // 4)
+        assert token_files.decode(code[:controls], code[controls:], count).tolist() == ranks[end - count : end].tolist()

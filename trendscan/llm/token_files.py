@@ -35,14 +35,25 @@ _ROWS_AT_ONCE = 256
 LENGTHS = np.array([[1 + (control >> 2 * i & 3) for i in range(4)] for control in range(256)], np.uint8)
 
 
-def encode(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """The control bytes and the bytes of unsigned 32-bit numbers."""
+def encode_documents(ranks: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    """The control bytes and then the bytes of each document's ranks. The ranks
+    of all documents lie one after another; ``counts`` has each one's number."""
     ranks = np.ascontiguousarray(ranks, "<u4")
     lengths = 1 + (ranks >= 1 << 8).astype(np.uint8) + (ranks >= 1 << 16) + (ranks >= 1 << 24)
-    codes = np.zeros(-len(ranks) % 4 + len(ranks), np.uint8)
-    codes[: len(ranks)] = lengths - 1
-    control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    return control.tobytes(), ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) < lengths[:, None]].tobytes()
+    data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) < lengths[:, None]].tobytes()
+    controls = -(-counts // 4)
+    control_ends, ends = np.cumsum(controls), np.cumsum(counts)
+    codes = np.zeros(4 * int(controls.sum()), np.uint8)
+    codes[np.arange(len(ranks)) + np.repeat(4 * (control_ends - controls) - (ends - counts), counts)] = lengths - 1
+    control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8).tobytes()
+    sizes = np.append(0, np.cumsum(lengths, dtype=np.int64))[np.append(0, ends)]
+    return [control[c - n : c] + data[a:b] for c, n, a, b in zip(control_ends.tolist(), controls.tolist(), sizes[:-1].tolist(), sizes[1:].tolist())]
+
+
+def encode(ranks: np.ndarray) -> tuple[bytes, bytes]:
+    """The control bytes and the bytes of unsigned 32-bit numbers."""
+    code = encode_documents(ranks, np.array([len(ranks)]))[0]
+    return code[: -(-len(ranks) // 4)], code[-(-len(ranks) // 4) :]
 
 
 def decode(control: bytes, data: bytes, count: int) -> np.ndarray:
@@ -124,14 +135,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     ranks[by_rank] = np.arange(len(by_rank))
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows():
-            for batch in batches:
-                for key, ids in zip(*batch.columns):
-                    ids = np.frombuffer(ids.as_buffer(), "<u4")
-                    control, data = encode(ranks[ids])
-                    yield key.as_py(), len(ids), control + data
-
-        yield from _batches(rows(), ["doc_id", "n_tokens", "code"], [pa.int64(), pa.int64(), pa.binary()])
+        for batch in batches:
+            for at in range(0, batch.num_rows, _ROWS_AT_ONCE):
+                part = batch.slice(at, _ROWS_AT_ONCE)
+                ids = part.column(1).to_pylist()
+                counts = np.array([len(i) // 4 for i in ids], np.int64)
+                codes = encode_documents(ranks[np.frombuffer(b"".join(ids), "<u4")], counts)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts), pa.array(codes, pa.binary())], ["doc_id", "n_tokens", "code"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, total = TaskContext.get().partitionId(), 0
