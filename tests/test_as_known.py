@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import numpy as np
+import pandas as pd
 from landing_rows import holiday_body, landing, stock_body
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from trendscan import catalog
 from trendscan.operators.latest import overlay
 from trendscan.plans import as_known, ingest, screens
 from trendscan.plans.calendar import trading_days
+from trendscan.plans.factors import FactorSpec, factor_history
 from trendscan.sources.landing import explode_bars, decoded_responses, listed_holidays
 from trendscan.sources.schemas import BAR_COLUMNS, BARS_SCHEMA
 from trendscan.sources.tables import load_tables
@@ -56,3 +59,27 @@ def test_versions_of_a_bar(spark):
         got = [(r.close, r.since, r.until) for r in versions.where(F.col("dt") == friday).orderBy("since").collect()]
         first = [(1.0, as_known.ALWAYS, d(9))] if last[0][0] else []
         assert got == first + [(2.0, d(9), d(12)), (3.0, d(12), d(14))] + last
+
+
+def test_factors_of_many_nights_from_one_copy_of_the_versions(spark):
+    made, first = np.random.default_rng(3), dt.date(2024, 1, 1)
+    spec, rows = FactorSpec(sma_windows=(2, 5), extreme_weeks=1, momentum_period=3), []
+    for day in range(40):
+        if day % 7 == 3:
+            continue  # no bar on any night
+        fetched = sorted({day, *made.integers(day, 60, day % 3).tolist()})
+        for since, until in zip(fetched, [*fetched[1:], 99]):
+            low, close, high = sorted(made.integers(0, 50, 3).tolist())
+            rows.append((day, "A", *map(float, (close, high, low)), since, until))
+    versions = pd.DataFrame(rows, columns=["dt", "code", "close", "high", "low", "since", "until"])
+    nights = [0, 1, 3, 12, 25, 39]
+    got = as_known._factors_as_held(spec)(versions.sample(frac=1, random_state=0), pd.DataFrame({"night": nights})).astype(object)
+    got = [tuple(None if pd.isna(v) else v for v in row) for row in got.itertuples(index=False)]
+    index = spark.createDataFrame([], BARS_SCHEMA)
+    expected = []
+    for night in nights:
+        held = [(first + dt.timedelta(days=r[0]), "A", 0.0, r[3], r[4], r[2], 0.0, 0.0) for r in rows if r[0] <= night and r[5] <= night < r[6]]
+        history = factor_history(spark.createDataFrame(held, BARS_SCHEMA), index, spec, {"ret": as_known.one_row_return("close")})
+        for r in history.where(F.col("dt") == F.lit(first + dt.timedelta(days=night))).drop("rs").collect():
+            expected.append((night, *(None if v != v else v for v in r[1:])))
+    assert got == expected and len(got) == 5

@@ -11,11 +11,15 @@ computed anew for the nights before it.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendscan.functions.dates import day_number
 from trendscan.functions.rules import DEFAULT_RULES, TrendRules
 from trendscan.operators.latest import keep_latest
 from trendscan.operators.windows import one_row_return, with_day
@@ -62,6 +66,42 @@ def _index_returns(versions: DataFrame, nights: DataFrame) -> DataFrame:
     return with_day(known).select("dt", "night", one_row_return("close", "night").alias("index_ret")).where("dt = night").select("dt", "index_ret")
 
 
+def _anew_schema(spec: FactorSpec) -> str:
+    values = [c for c in spec.columns if c not in ("dt", "code", "rs")]
+    return ", ".join(["dt int", "code string", *(f"{c} double" for c in values), "ret double"])
+
+
+def _factors_as_held(spec: FactorSpec) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """A function from all versions of one symbol's bars, and nights, to the
+    symbol's factors on these nights. Only one symbol's versions, which the
+    calendar bounds, are in memory, and no night gets a copy of them."""
+    columns = [c.split()[0] for c in _anew_schema(spec).split(", ")]
+    p = spec.momentum_period
+
+    def factors(versions: pd.DataFrame, nights: pd.DataFrame) -> pd.DataFrame:
+        versions = versions.sort_values("dt")
+        day, since, until, *values = (versions[c].to_numpy() for c in ("dt", "since", "until", *VALUES))
+        rows = []
+        for night in nights["night"]:
+            held = (since <= night) & (until > night) & (day <= night)
+            days, (close, high, low) = day[held], (v[held] for v in values)
+            first = np.searchsorted(days, night)
+            if first == len(days):  # no bar that night
+                continue
+            frame = np.searchsorted(days, night - 7 * spec.extreme_weeks, "right")
+            highest, lowest = high[frame:].max(), np.fmin.reduce(low[frame:])
+            running = np.append(0.0, np.cumsum(close))
+            for n in range(first + 1, len(days) + 1):  # rows through the night's bar
+                means = [(running[n] - running[n - w]) / w if n >= w else None for w in spec.sma_windows]
+                momentum = close[n - 1 - p] - close[n - 2 - p] if n >= p + 2 else None
+                with np.errstate(all="ignore"):
+                    ret = close[n - 1] / close[n - 2] - 1 if n > 1 else 0.0
+                rows.append((night, versions["code"].iloc[0], close[n - 1], *means, highest, lowest, momentum, ret))
+        return pd.DataFrame(rows, columns=columns)
+
+    return factors
+
+
 def screen_as_known(stock_bars: DataFrame, index_bars: DataFrame, landing: DataFrame, rules: TrendRules = DEFAULT_RULES, spec: FactorSpec = DEFAULT_SPEC) -> DataFrame:
     """``(dt, code, passed_then, passed_now)`` for each day that stock responses
     were requested for, and each symbol that passes the trend screen of that day:
@@ -88,14 +128,13 @@ def screen_as_known(stock_bars: DataFrame, index_bars: DataFrame, landing: DataF
     nights_before = F.explode(F.sequence(F.greatest("dt", F.lit(first_night)), F.date_sub("since", 1)))
     late = late.where(F.col("since") > F.lit(first_night)).select("code", nights_before.alias("night")).distinct()
     late = materialize(late.join(F.broadcast(nights), "night", "left_semi"))
-    held = (F.col("since") <= F.col("night")) & (F.col("until") > F.col("night")) & F.col("close").isNotNull()
-    with_bar = late.join(bars.withColumnRenamed("dt", "night").where(held).select("night", "code"), ["night", "code"], "left_semi")
-    known = bars.join(with_bar, "code").where(held & (F.col("dt") <= F.col("night")))
-    known = known.select("dt", F.struct("night", "code").alias("code"), *VALUES)  # a symbol's history on one night
-    anew = factor_history(known, current(benchmark), spec, extra).where("dt = code.night").withColumn("code", F.col("code.code"))
+    versions = bars.where("close IS NOT NULL").select("code", *VALUES, *(day_number(c).alias(c) for c in ("dt", "since", "until")))
+    asked = late.select("code", day_number("night").alias("night"))
+    anew = versions.groupBy("code").cogroup(asked.groupBy("code")).applyInPandas(_factors_as_held(spec), _anew_schema(spec))
+    anew = anew.withColumn("dt", F.date_from_unix_date("dt"))
 
     unchanged = now.join(late.withColumnRenamed("night", "dt"), ["dt", "code"], "left_anti")
-    then = unchanged.unionByName(anew).drop("rs").join(F.broadcast(_index_returns(benchmark, nights)), "dt", "left")
+    then = unchanged.drop("rs").unionByName(anew).join(F.broadcast(_index_returns(benchmark, nights)), "dt", "left")
     then = materialize(then.withColumn("rs", relative_strength_of(F.col("ret"), F.col("index_ret"))))
     passed = lambda rows, name: flag_history(rows, n_nights, rules, spec).where("passed").select("dt", "code", F.lit(True).alias(name))
     both = passed(then, "passed_then").join(passed(now, "passed_now"), ["dt", "code"], "full")
