@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,22 +77,59 @@ def price_bases(stock_bars: DataFrame) -> DataFrame:
 
 
 WINDOW_DATES, COMMON_DATES, PEERS = 250, 200, 10
-#: Symbols in a block; a task correlates two blocks at a time.
-BLOCK = 512
+#: About as many symbols are in a block; a task correlates a few blocks.
+BLOCK = 4096
+#: So many symbols of a block are correlated with another block at a time.
+ROWS_AT_ONCE = 128
 
 
 def _correlations(one: np.ndarray, other: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Pearson correlations of all pairs of rows over the columns that both have,
-    and how many these are; NaN for too few, or if either row is constant there."""
-    has, had = np.isfinite(one).astype(float), np.isfinite(other).astype(float)
-    x, y = np.where(has > 0, one, 0), np.where(had > 0, other, 0)
-    n = has @ had.T
+    and how many these are; minus infinity for too few, or if either row is
+    constant there. Rows that have all columns take a single product."""
+    has, had = np.isfinite(one), np.isfinite(other)
     with np.errstate(all="ignore"):
-        sx, sy, xx, yy = x @ had.T, has @ y.T, (x * x) @ had.T, has @ (y * y).T
-        vx, vy = xx - sx * sx / n, yy - sy * sy / n
-        corr = (x @ y.T - sx * sy / n) / np.sqrt(vx * vy)
-        corr[(n < least) | (vx <= 1e-12 * xx) | (vy <= 1e-12 * yy)] = np.nan
-    return np.clip(corr, -1, 1), n.astype(np.int64)
+        if has.all() and had.all():
+            moved = [rows - rows.mean(axis=1, keepdims=True) for rows in (one, other)]
+            vx, vy = ((m * m).sum(axis=1, keepdims=True) for m in moved)
+            x, y = (np.where(v <= 1e-12 * (rows * rows).sum(axis=1, keepdims=True), np.nan, m / np.sqrt(v)) for m, v, rows in zip(moved, (vx, vy), (one, other)))
+            corr, n = x @ y.T, np.broadcast_to(one.shape[1], (len(one), len(other)))
+            bad = np.isnan(corr) if one.shape[1] >= least else True
+        else:
+            x, y = np.where(has, one, 0), np.where(had, other, 0)
+            has, had = has.astype(float), had.astype(float)
+            n = has @ had.T
+            sx, sy, xx, yy = x @ had.T, has @ y.T, (x * x) @ had.T, has @ (y * y).T
+            vx, vy = xx - sx * sx / n, yy - sy * sy / n
+            corr = (x @ y.T - sx * sy / n) / np.sqrt(vx * vy)
+            bad = (n < least) | (vx <= 1e-12 * xx) | (vy <= 1e-12 * yy) | np.isnan(corr)
+    np.clip(corr, -1, 1, out=corr)
+    corr[bad] = -np.inf
+    return corr, n
+
+
+def _closest(corr: np.ndarray, others: np.ndarray, peers: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the ``peers`` greatest finite values of each row, equal
+    ones by their column's name."""
+    edge = np.partition(corr, -peers, axis=1)[:, -peers] if corr.shape[1] > peers else np.full(len(corr), -np.inf)
+    row, at = np.nonzero((corr >= edge[:, None] - 1e-12) & (corr > -np.inf))
+    order = np.lexsort((others[at], -corr[row, at].round(12), row))
+    row, at = row[order], at[order]
+    first = np.arange(len(row)) - np.searchsorted(row, row) < peers
+    return row[first], at[first]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], dates: int) -> Iterator[pa.RecordBatch]:
+    """Packs return series: those with a return on every date, and the others."""
+    for batch in batches:
+        codes, bars = batch.column("code"), batch.column("bars")
+        at, ret = bars.flatten().flatten()
+        values = np.full((len(codes), dates), np.nan)
+        values[pc.list_parent_indices(bars).to_numpy(), at.to_numpy()] = ret.to_numpy(zero_copy_only=False)
+        whole = np.isfinite(values).all(axis=1)
+        for rows in (np.flatnonzero(whole), np.flatnonzero(~whole)):
+            if len(rows):
+                yield pa.RecordBatch.from_pydict({"codes": [codes.take(pa.array(rows)).to_pylist()], "series": [values[rows].tobytes()]})
 
 
 def co_moving_symbols(stock_bars: DataFrame, peers: int = PEERS, window: int = WINDOW_DATES, common: int = COMMON_DATES) -> DataFrame:
@@ -110,33 +149,25 @@ def co_moving_symbols(stock_bars: DataFrame, peers: int = PEERS, window: int = W
     place = F.array_position(F.array(*(F.lit(d) for d in dates)), F.col("dt")).cast("int") - 1
     series = returns.select("code", F.struct(place.alias("at"), "ret").alias("bar")).groupBy("code").agg(F.collect_list("bar").alias("bars"))
     series = series.where(F.exists("bars", lambda b: b["at"] == 0))  # a bar on the latest date
-
-    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for i in range(0, len(frame), BLOCK):
-                part = frame.iloc[i : i + BLOCK]
-                values = np.full((len(part), len(dates)), np.nan)
-                for row, bars in enumerate(part["bars"]):
-                    for bar in bars:
-                        values[row, bar["at"]] = np.nan if bar["ret"] is None else bar["ret"]
-                yield pd.DataFrame({"codes": [part["code"].tolist()], "series": [values.tobytes()]})
-
-    blocks = materialize(series.mapInPandas(pack, "codes array<string>, series binary"))
+    symbols = stock_bars.where(F.col("dt") == F.lit(dates[0])).count()
+    series = series.repartition(-(-symbols // BLOCK), "code")
+    blocks = materialize(series.mapInArrow(lambda batches: _blocks(batches, len(dates)), "codes array<string>, series binary"))
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for row in frame.itertuples(index=False):
-                one, other = (np.frombuffer(s).reshape(-1, len(dates)) for s in (row.series, row.other_series))
-                codes, others = np.array(row.codes, object), np.array(row.other_codes, object)
-                corr, n = _correlations(one, other, common)
-                by_code = np.argsort(others)
-                for i, code in enumerate(codes):
-                    own = by_code[np.isfinite(corr[i, by_code]) & (others[by_code] != code)]
-                    best = own[np.argsort(-corr[i, own].round(12), kind="stable")[:peers]]
-                    yield pd.DataFrame({"code": code, "peer": others[best], "corr": corr[i, best], "dates": n[i, best]})
-
-    # blocks meet here, not symbols
-    pairs = blocks.crossJoin(blocks.select(F.col("codes").alias("other_codes"), F.col("series").alias("other_series")))
+            for pair in frame.itertuples(index=False):
+                one, other = (np.frombuffer(s).reshape(-1, len(dates)) for s in (pair.series, pair.other_series))
+                codes, others = np.array(pair.codes, str), np.array(pair.other_codes, str)
+                for start in range(0, len(codes), ROWS_AT_ONCE):
+                    own = codes[start : start + ROWS_AT_ONCE]
+                    corr, n = _correlations(one[start : start + ROWS_AT_ONCE], other, common)
+                    if codes[0] == others[0]:  # a block with itself
+                        corr[np.arange(len(own)), start + np.arange(len(own))] = -np.inf
+                    row, at = _closest(corr, others, peers)
+                    yield pd.DataFrame({"code": own[row], "peer": others[at], "corr": corr[row, at], "dates": n[row, at].astype(np.int64)})
+
+    # blocks meet here, not symbols; the hint keeps them from being broadcast whole
+    pairs = blocks.crossJoin(blocks.select(F.col("codes").alias("other_codes"), F.col("series").alias("other_series")).hint("shuffle_replicate_nl"))
     found = pairs.mapInPandas(compare, "code string, peer string, corr double, dates long")
     ranked = first_per_group(found, peers, ["code"], [F.round("corr", 12).desc(), F.asc("peer")])
     return ranked.select("code", "peer", F.col("rank").cast("int").alias("rank"), "corr", "dates")
