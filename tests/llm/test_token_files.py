@@ -4,10 +4,11 @@ import zlib
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from trendscan.llm import token_files
 from trendscan.llm.token_files import decode, encode, read_token_files, token_file_contents, write_token_files
+from trendscan.llm.tokens import Encoder
 
 
 @settings(max_examples=200, deadline=None)
@@ -50,3 +51,15 @@ def test_documents_encoded_together_decode_alone():
     for count, code, end in zip(counts, token_files.encode_documents(ranks, counts), np.cumsum(counts)):
         controls = -(-count // 4)
         assert token_files.decode(code[:controls], code[controls:], count).tolist() == ranks[end - count : end].tolist()
+
+
+def test_plain_words_are_encoded_as_the_tokenizer_does(tmp_path):
+    own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["Plain words, wordsInside one  another", "it's We'll O'sound x1 1x é a", " lead\nline end "]
+    for added in (None, AddedToken("words"), AddedToken("words", single_word=True)):  # an added token comes before the model
+        if added:
+            own.add_tokens([added])
+        own.save(path := str(tmp_path / "tokenizer.json"))
+        encoder = Encoder(path)
+        assert encoder.whole_words == (added is None)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [own.encode(t, add_special_tokens=False).ids for t in texts]

@@ -15,6 +15,7 @@ import re
 from array import array
 
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 _SPACE = r"\t-\r \x85\xa0  -     　"
 _LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
@@ -23,6 +24,9 @@ _PIECE = re.compile(
     f"[{_SPACE}]*[^{_SPACE}{_LETTER}]*[{_LETTER}]+(?:[^{_SPACE}{_LETTER}{_PUNCTUATION}][^{_SPACE}]*)?"
     f"|[{_SPACE}]*[^{_SPACE}{_LETTER}]+|[{_SPACE}]+"
 )
+#: Byte-level pre-tokenizers leave such a piece whole and only write its space in
+#: another way, so the model can have it directly, in a third of the time.
+_WORD = re.compile(" ?[A-Za-z]+")
 #: Pieces that a worker remembers before it starts anew, and the longest one
 #: it keeps: at most about 300 MB.
 REMEMBERED_PIECES = 1_200_000
@@ -38,6 +42,9 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        before, added = self.tokenizer.pre_tokenizer, self.tokenizer.get_added_tokens_decoder().values()
+        unchanged = isinstance(before, ByteLevel) and before.use_regex and not before.add_prefix_space
+        self.whole_words = unchanged and self.tokenizer.normalizer is None and all(token.special for token in added)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
@@ -45,9 +52,13 @@ class Encoder:
         if len(self.known) > REMEMBERED_PIECES:
             self.known.clear()
         known = self.known
-        new = list(set().union(*pieces).difference(known))
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(new, encoded))
+        new = others = list(set().union(*pieces).difference(known))
+        if self.whole_words:
+            tokenize = self.tokenizer.model.tokenize
+            known.update((word, array("I", [t.id for t in tokenize(word.replace(" ", "Ġ"))]).tobytes()) for word in filter(_WORD.fullmatch, new))
+            others = [piece for piece in new if piece not in known]
+        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(others, encoded))
         out = [b"".join(map(known.__getitem__, text)) for text in pieces]
         for piece in new:
             if len(piece) > LONGEST_REMEMBERED:
