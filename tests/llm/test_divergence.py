@@ -3,6 +3,8 @@
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from trendscan.llm import divergence
 
 SCHEMA = "doc_id long, lang string, source string, text string, term string, rank int"
@@ -53,3 +55,12 @@ def test_equals_a_plain_version(spark, monkeypatch):
 
 def test_without_documents(spark):
     assert check(spark, []) == []
+
+
+def test_terms_are_counted_within_bounded_memory(monkeypatch):
+    monkeypatch.setattr(divergence, "ROWS_AT_ONCE", 2)
+    monkeypatch.setattr(divergence, "TERMS_AT_ONCE", 3)
+    docs = [("en", "a", b"x Y y"), ("en", "b", b"x"), ("en", "a", b"x z"), ("en", "a", b"..."), ("de", "a", b"x")]
+    batch = pa.RecordBatch.from_pydict(dict(zip(("lang", "source", "text"), map(list, zip(*docs)))))
+    found = [tuple(r.values()) for b in divergence._count(iter([batch, batch.slice(0, 0)])) for r in b.to_pylist()]
+    assert found == [("en", "a", "x", 2, 2), ("en", "a", "y", 2, 1), ("en", "a", "z", 1, 1), ("en", "b", "x", 1, 1), ("de", "a", "x", 1, 1)]

@@ -8,19 +8,18 @@ sum of the differences of these shares over the language's vocabulary.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.errors import IllegalArgumentException
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendscan.llm.tables import read_table
 from trendscan.operators.ranking import first_per_group
-from trendscan.session import materialize, new_folder
+from trendscan.session import materialize
 
 #: What each byte of a text counts as: a letter of ASCII its lower case, another
 #: ASCII character a space, and everything else itself, as part of a term.
@@ -31,20 +30,36 @@ SMOOTHING = 5
 UNIT = 1_000_000_000
 #: A task compares so many shares at once at most: terms times sources.
 SHARES_AT_ONCE = 4_000_000
-_ALL_TERMS = 2**31 - 1
+#: A task reads so many texts at once, and holds about so many counts.
+ROWS_AT_ONCE = 256
+TERMS_AT_ONCE = 300_000
 
 
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replaces each text by its terms with single spaces between: all of them,
-    and each once."""
-    for batch in batches:
-        found = [text.translate(_TERM_BYTES).split() for text in batch.column("text").to_pylist()]
-        texts = [pa.array([b" ".join(t) for t in terms], pa.binary()).cast(pa.string()) for terms in (found, map(set, found))]
-        yield pa.RecordBatch.from_arrays([batch.column("number"), batch.column("source"), *texts], ["number", "source", "terms", "once"])
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each source uses each term, and in how many documents, summed
+    over as many documents as have ``TERMS_AT_ONCE`` different terms."""
+    sources, held = defaultdict(lambda: (Counter(), Counter())), 0
 
+    def counted() -> Iterator[pa.RecordBatch]:
+        for (lang, source), (uses, documents) in sources.items():
+            terms = pa.array(uses.keys(), pa.binary()).cast(pa.string())
+            numbers = [pa.array(list(map(counts.__getitem__, uses)), pa.int64()) for counts in (uses, documents)]
+            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(uses)), pa.repeat(source, len(uses)), terms, *numbers], ["lang", "source", "term", "count", "documents"])
 
-def _terms(text: str) -> Column:
-    return F.when(F.col(text) == "", F.array().cast("array<string>")).otherwise(F.split(text, " ")).alias(text)
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            for lang, source, text in zip(*(c.to_pylist() for c in batch.slice(at, ROWS_AT_ONCE).columns)):
+                if terms := text.translate(_TERM_BYTES).split():
+                    uses, documents = sources[lang, source]
+                    held -= len(uses)
+                    uses.update(terms)
+                    documents.update(set(terms))
+                    held += len(uses)
+            if held > TERMS_AT_ONCE:
+                yield from counted()
+                sources.clear()
+                held = 0
+    yield from counted()
 
 
 def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, lang: str = "lang", source: str = "source", text: str = "text") -> tuple[DataFrame, DataFrame]:
@@ -52,40 +67,14 @@ def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, lang: str =
     language have, as (lang, source, term, count), and the sources, as
     (lang, source), also those without such terms. Nulls are empty texts.
 
-    Each language has its own CountVectorizer, whose sparse document vectors
-    are summed by source; a large source is summed in many tasks first. The
-    vocabulary passes through the driver, as it does in any CountVectorizer."""
-    spark = docs.sparkSession
+    Each task counts its own documents first, so a frequent term is a few rows
+    for each task, and all counts of a term meet in one shuffle."""
     plain = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((lang, "lang"), (source, "source"), (text, "text"))))
-    languages = [r.lang for r in plain.select("lang").distinct().orderBy("lang").collect()]
-    number = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")) if languages else F.lit(0)
-    folder = new_folder(spark, "terms")
-    words = plain.select(number.cast("int").alias("number"), "source", F.col("text").cast("binary").alias("text"))
-    words = words.mapInArrow(_split, "number int, source string, terms string, once string")
-    words.write.partitionBy("number").parquet(folder)  # words are split once, and each language reads its own
-    counts = spark.createDataFrame([], "lang string, source string, term string, count long")
-    for i, language in enumerate(languages, 1):
-        own = spark.read.schema("source string, terms string, once string").parquet(f"{folder}/number={i}")
-        # which terms are in enough documents shows from each one's different terms
-        model = _fit(CountVectorizer(inputCol="once", outputCol="vector", minDF=min_documents, vocabSize=_ALL_TERMS), own.select(_terms("once")))
-        if model is None:
-            continue
-        vectors = model.setInputCol("terms").transform(own.select("source", _terms("terms"))).select("source", F.unwrap_udt("vector").alias("vector"))
-        each = vectors.select("source", F.explode(F.arrays_zip("vector.indices", "vector.values")).alias("entry"))
-        summed = each.groupBy("source", F.col("entry.indices").alias("at")).agg(F.sum(F.col("entry.values").cast("long")).alias("count"))
-        names = spark.createDataFrame(pd.DataFrame({"at": np.arange(len(model.vocabulary)), "term": model.vocabulary}), "at int, term string")
-        counts = counts.unionByName(summed.join(names, "at").select(F.lit(language).alias("lang"), "source", "term", "count"))
-    return materialize(counts), plain.select("lang", "source").distinct()
-
-
-def _fit(vectorizer: CountVectorizer, words: DataFrame) -> CountVectorizerModel | None:
-    """The fitted model, or None if no term is in enough documents."""
-    try:
-        return vectorizer.fit(words)
-    except IllegalArgumentException as error:
-        if "vocabulary size" not in str(error):
-            raise
-        return None
+    found = plain.withColumn("text", F.col("text").cast("binary")).mapInArrow(_count, "lang string, source string, term string, count long, documents long")
+    summed = found.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
+    having = F.sum("documents").over(Window.partitionBy("lang", "term"))  # as many rows as sources
+    counts = summed.withColumn("having", having).where(F.col("having") >= min_documents)
+    return materialize(counts.select("lang", "source", "term", "count")), plain.select("lang", "source").distinct()
 
 
 def _share(count: str) -> Column:
